@@ -33,7 +33,7 @@ from kesan.functions.derive import week_start
 from kesan.plans.batch import SurveyBatch, sheet_events
 from kesan.sources import zones
 from kesan.sources.sheets import current_sheet_snapshot
-from kesan.sources.tables import SurveyTables
+from kesan.sources.tables import SurveyTables, table_path
 from kesan.session import work_dir
 
 ROWS_SCHEMA = StructType([
@@ -161,3 +161,38 @@ def weekly_counts_stream(spark: SparkSession, tables: SurveyTables, source: str,
     _run(read_fetch_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
     out = spark.read.parquet(sink)
     return out.groupBy("event", "week_start").agg(F.sum("n_responses").cast("bigint").alias("n_responses"))
+
+
+# ---------------------------------------------------------------- jobs over a folder
+
+
+def stream_source(root: str, name: str = "sheet_rows") -> str:
+    """Stream source of a table: a glob over its Parquet file(s), so new
+    fetch files landing beside (or inside) the table are picked up."""
+    return f"{table_path(root, name)}*"
+
+
+STREAM_INGEST_COLUMNS = ("event", "source_id", "row_pos", "timestamp", "date", "instansi",
+                         "kepuasan_terhadap_keseluruhan_acara")
+
+
+def streaming_fetch_dedupe(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Each exported sheet row once, streamed from the folder's sheet_rows."""
+    out = out_root or work_dir(spark, "stream-dedupe")
+    return fetch_dedupe_stream(spark, stream_source(root), f"{out}/rows", f"{out}/checkpoint")
+
+
+def stream_sheet_rows_ingest(spark: SparkSession, root: str, out_root: str | None = None,
+                             as_of: str | datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Clean zone kept by a stream over the folder's sheet_rows."""
+    out = out_root or work_dir(spark, "stream-ingest")
+    clean = clean_zone_stream(spark, SurveyTables(spark, root), stream_source(root), out,
+                              f"{out}/checkpoint", as_of)
+    return clean.select(*STREAM_INGEST_COLUMNS)
+
+
+def streaming_weekly_response_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Weekly response counts per event kept by a stream over sheet_rows."""
+    out = out_root or work_dir(spark, "stream-weekly")
+    return weekly_counts_stream(spark, SurveyTables(spark, root), stream_source(root), out,
+                                f"{out}/checkpoint")
