@@ -69,18 +69,33 @@ def dedupe_keep_last(df: DataFrame, ignore: tuple[str, ...] = ("timestamp", "sou
     return restored.select(*df.columns)
 
 
+ANSWER_KEYS = ("instansi", "program_studi", "pekerjaan", "email_domain")
+
+
 def standardise_answers(df: DataFrame, rules: tuple[ValueRule, ...]) -> DataFrame:
     """Rule-driven institution, programme and profession values, and
-    zero-filled integer ratings and years."""
+    zero-filled integer ratings and years.
+
+    Answers repeat heavily, so the rule chains (string folds and casing,
+    evaluated by interpreted higher-order functions) run once per distinct
+    (institution, programme, profession, email domain) combination, found by
+    a partial aggregate, and join back on those four values (null-safe).
+    Adaptive execution broadcasts the distinct side when it is measured
+    small and otherwise sort-merge joins it with skew splitting.
+    """
     dom = F.col("email_domain")
-    cols = {
-        "pekerjaan": exact_value_map(F.col("pekerjaan"), rules),
-        "program_studi": clean_degree_program(F.col("program_studi"), rules, dom),
-        "instansi": clean_institution(F.col("instansi"), dom, rules),
-    }
+    answers = df.select(*ANSWER_KEYS).distinct().select(
+        *[F.col(k).alias(f"_k_{k}") for k in ANSWER_KEYS],
+        exact_value_map(F.col("pekerjaan"), rules).alias("_pekerjaan"),
+        clean_degree_program(F.col("program_studi"), rules, dom).alias("_program_studi"),
+        clean_institution(F.col("instansi"), dom, rules).alias("_instansi"),
+    )
+    cond = [df[k].eqNullSafe(answers[f"_k_{k}"]) for k in ANSWER_KEYS]
+    joined = df.join(answers, cond, "left")
+    cols = {c: F.col(f"_{c}") for c in ("pekerjaan", "program_studi", "instansi")}
     for c in (*config.RATING_FIELDS, "tahun_acara", "tahun_angkatan_peserta"):
         cols[c] = fill_zero(c)
-    return df.withColumns(cols)
+    return joined.withColumns(cols).select(*df.columns)
 
 
 def clean_responses(harmonised: DataFrame, rules: tuple[ValueRule, ...], as_of: str | datetime) -> DataFrame:

@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ def list_tables(spark: SparkSession, zone: str) -> list[str]:
     return sorted(names)
 
 
+def table_dir(event_table: str) -> str:
+    """Folder name of an event table: the name percent-encoded, so titles
+    with ':', '/', '&' or accents give safe paths (decoded on read-back)."""
+    return quote(event_table, safe="")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created (staging data only)."""
     fs, p = _fs(spark, path)
@@ -78,8 +85,6 @@ def stage_by_event(df: DataFrame, name: str, event_col: str = "event_table") ->
 
 def staged_events(spark: SparkSession, staging: str, event_col: str = "event_table") -> list[str]:
     """Event tables present in a staging folder, from its directory names."""
-    from urllib.parse import unquote
-
     prefix = f"{event_col}="
     return [unquote(n[len(prefix):]) for n in list_tables(spark, staging) if n.startswith(prefix)]
 
@@ -111,7 +116,7 @@ def replace_event_tables(spark: SparkSession, writes: Iterable[TableWrite],
         if w.shape is not None:
             rows = w.shape(rows)
         (rows.sortWithinPartitions(partition_col)
-         .write.mode("overwrite").partitionBy(partition_col).parquet(f"{w.zone}/{w.event}"))
+         .write.mode("overwrite").partitionBy(partition_col).parquet(f"{w.zone}/{table_dir(w.event)}"))
         if after_each is not None:
             after_each(w)
         return w
@@ -137,7 +142,9 @@ def read_zone(spark: SparkSession, zone: str) -> DataFrame | None:
     path = F.col("_metadata.file_path")
     day = F.regexp_extract(path, r"/date=([^/]*)/[^/]+$", 1)
     return df.withColumns({
-        "event_table": F.regexp_extract(path, r"/([^/]+)/date=[^/]*/[^/]+$", 1),
+        # file_path is a URI, so the percent-encoded folder name is encoded
+        # once more inside it.
+        "event_table": F.url_decode(F.url_decode(F.regexp_extract(path, r"/([^/]+)/date=[^/]*/[^/]+$", 1))),
         "date": F.when(day != "__HIVE_DEFAULT_PARTITION__", day).cast("date"),
     })
 
