@@ -308,3 +308,25 @@ def copy_table_sample(spark: SparkSession, root: str, table: str = "cabinets", n
     out = dest or work_dir(spark, f"copy-{table}")
     SurveyTables(spark, root)._get(table).limit(n).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def prune_empty(spark: SparkSession, root: str, as_of: str | datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Per event table, every column that carries a value in that event's
+    clean rows, with its non-null count: the columns its stored table keeps.
+
+    Extra questions count as columns under their stored names (an extra
+    whose name equals a core column is stored with a _2 suffix). Computed
+    with two aggregates and no writes.
+    """
+    clean = SurveyBatch(SurveyTables(spark, root), None, as_of).clean_with_table
+    counts = clean.groupBy("event_table").agg(*[F.count(F.col(c)).alias(c) for c in CORE_COLUMNS])
+    core = counts.select("event_table", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_non_null")) for c in CORE_COLUMNS])).alias("x"))
+    core = core.select("event_table", "x.column_name", "x.n_non_null")
+    extras = clean.select("event_table", F.explode("extras").alias("k", "v")).where(F.col("v").isNotNull())
+    extras = extras.groupBy("event_table", "k").agg(F.count(F.lit(1)).alias("n_non_null")).select(
+        "event_table",
+        F.when(F.col("k").isin(*CORE_COLUMNS), F.concat(F.col("k"), F.lit("_2"))).otherwise(F.col("k"))
+        .alias("column_name"),
+        "n_non_null")
+    return core.unionByName(extras).where(F.col("n_non_null") > 0)
