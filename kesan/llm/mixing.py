@@ -38,7 +38,8 @@ def balance(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, l
     """Move inclusion probabilities to 0 or 1, keeping their sum and the sum of chance x size.
 
     Up to two stay between 0 and 1, unless `land` decides these too, by the
-    choice nearest to both totals.
+    choice nearest to both totals. As these are often long documents, shorter
+    ones then change sides as long as that brings the sizes nearer to their total.
     """
     p, s = chance.tolist(), size.tolist()
     draws = random.random(len(p) + 3).tolist()
@@ -72,6 +73,11 @@ def balance(chance: np.ndarray, size: np.ndarray, random: np.random.Generator, l
         best = min(range(1 << len(open_)), key=away)
         for i, k in enumerate(open_):
             p[k] = best >> i & 1
+        over = float(np.dot(np.subtract(p, chance), size))
+        for k in np.argsort(-size, kind="stable").tolist():
+            if _CLOSE < chance[k] < 1 - _CLOSE and 0 < s[k] <= abs(over) and p[k] == (over > 0):
+                p[k] = 1 - p[k]
+                over += s[k] if p[k] else -s[k]
     return np.array(p, float)
 
 

@@ -19,32 +19,34 @@ def text_number(value: Column) -> Column:
     return F.coalesce(F.conv(F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("long"), F.lit(0))
 
 
-def _curve_index(rows: DataFrame, axes: list[str], bits: int) -> DataFrame:
-    """Replace the axes, whole numbers of `bits` bits, by `curve`, the index on their Hilbert curve.
+def _curve_index(axes: list[Column], bits: int) -> tuple[Column, Column]:
+    """The position of a cell on a Hilbert curve through all cells, in two steps.
 
-    Every level of the curve turns and mirrors the levels below, one axis at a
-    time; a Gray code over the axes then gives the order of the cells.
+    axes: whole numbers of `bits` bits. Every level of the curve turns and mirrors
+    the levels below, one axis at a time; the first column has the axes after
+    that, and is to be named `__turned`. A Gray code over them then gives the
+    order, which is the second column.
     """
-    first, last = axes[0], axes[-1]
-    has = lambda axis, bit: F.col(axis).bitwiseAND(bit) != 0
-    for bit in [1 << k for k in range(bits - 1, 0, -1)]:
-        for axis in axes:
-            swap = F.col(first).bitwiseXOR(F.col(axis)).bitwiseAND(bit - 1)
-            turned = {first: F.when(has(axis, bit), F.col(first).bitwiseXOR(F.lit(bit - 1))).otherwise(F.col(first).bitwiseXOR(swap))}
-            if axis != first:
-                turned[axis] = F.when(has(axis, bit), F.col(axis)).otherwise(F.col(axis).bitwiseXOR(swap))
-            rows = rows.withColumns(turned)
-    for before, axis in zip(axes, axes[1:]):
-        rows = rows.withColumn(axis, F.col(axis).bitwiseXOR(F.col(before)))
+    levels = [1 << k for k in range(bits - 1, 0, -1)]
+    turns = F.array(*[F.struct(F.lit(bit).alias("bit"), F.lit(k).alias("axis")) for bit in levels for k in range(len(axes))])
+
+    def turn(cell: Column, step: Column) -> Column:
+        first, own, below = cell[0], cell[step["axis"]], step["bit"] - 1
+        mirrored = own.bitwiseAND(step["bit"]) != 0
+        swap = first.bitwiseXOR(own).bitwiseAND(below)
+        return F.transform(cell, lambda v, k: F.when(k == 0, first.bitwiseXOR(F.when(mirrored, below).otherwise(swap)))
+                           .when((k == step["axis"]) & ~mirrored, v.bitwiseXOR(swap)).otherwise(v))
+
+    gray, index = [F.col("__turned")[0]], F.lit(0).cast("long")
+    for k in range(1, len(axes)):
+        gray.append(gray[-1].bitwiseXOR(F.col("__turned")[k]))
     flip = F.lit(0)
-    for bit in [1 << k for k in range(bits - 1, 0, -1)]:
-        flip = flip.bitwiseXOR(F.when(has(last, bit), F.lit(bit - 1)).otherwise(F.lit(0)))
-    rows = rows.withColumn("__flip", flip)
-    index = F.lit(0).cast("long")
+    for bit in levels:
+        flip = flip.bitwiseXOR(F.when(gray[-1].bitwiseAND(bit) != 0, F.lit(bit - 1)).otherwise(F.lit(0)))
     for k in range(bits - 1, -1, -1):
-        for axis in axes:
-            index = index * 2 + F.shiftright(F.col(axis).bitwiseXOR(F.col("__flip")), k).bitwiseAND(1)
-    return rows.withColumn("curve", index).drop("__flip", *axes)
+        for axis in gray:
+            index = index * 2 + F.shiftright(axis.bitwiseXOR(flip), k).bitwiseAND(1)
+    return F.aggregate(turns, F.array(*axes), turn), index
 
 
 def hilbert_shards(rows: DataFrame, dimensions: dict[str, Column], tie: list[str], shards: int = 16, bits: int = 4) -> DataFrame:
@@ -60,9 +62,10 @@ def hilbert_shards(rows: DataFrame, dimensions: dict[str, Column], tie: list[str
     valued = rows.withColumns({a: F.coalesce(c.cast("long"), F.lit(0)) for a, c in zip(axes, dimensions.values())})
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
     cuts = valued.agg(*[F.percentile_approx(a, steps, 10_000).alias(a) for a in axes]).first()
-    cell = {a: sum([(F.col(a) >= c).cast("int") for c in sorted(set(cuts[a] or []))], F.lit(0)) for a in axes}
+    cell = [sum([(F.col(a) > c).cast("int") for c in sorted(set(cuts[a] or []))], F.lit(0)) for a in axes]
+    turned, index = _curve_index(cell, bits)
     order = ["curve", "__hash", *tie]
-    placed = _curve_index(valued.withColumns(cell), axes, bits).withColumn("__hash", F.xxhash64(*tie))
+    placed = valued.withColumn("__turned", turned).withColumns({"curve": index, "__hash": F.xxhash64(*tie)}).drop("__turned", *axes)
     # Its upper bits number the sorted partitions, its lower ones their rows.
     placed = materialize(placed.repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("__row", F.monotonically_increasing_id()).drop("__hash"), "curve-order")
