@@ -15,8 +15,8 @@ def _col(c: Column | str) -> Column:
 
 # The two accepted submission-time layouts: 'M/D/YYYY H:MM:SS' (month first,
 # month, day and hour with one or two digits) and 'YYYY-MM-DD HH:MM:SS'.
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_MDY = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
+_ISO = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _make_ts(text: Column, pattern: str, order: tuple[int, int, int, int, int, int]) -> Column:
@@ -45,7 +45,7 @@ def parse_rating(c: Column | str) -> Column:
     """A rating cell as an integer when, trimmed of spaces, it is only ASCII
     digits; otherwise null ('4.5', '5 (Sangat Puas)' and '' give null)."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint"))
 
 
 def event_year(ts: Column | str) -> Column:

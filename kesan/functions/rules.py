@@ -17,6 +17,7 @@ Match kinds, applied to the current value v:
   contains  v becomes replacement when v contains pattern
   suffix    v becomes replacement when v ends with pattern
   junk      v becomes the sentinel 'NA' when v equals pattern
+  regex     v becomes replacement when the regular expression occurs in v
 A rule with an email domain fires only when the row's email domain equals it
 exactly.
 """
@@ -31,11 +32,7 @@ from pyspark.sql import functions as F
 from kesan import config
 from kesan.functions.text import normalize_text, title_case
 
-MATCH_KINDS = ("replace", "exact", "contains", "suffix", "junk")
-
-# Rule tables are configuration; refuse to compile one this large into a
-# single expression rather than silently building a huge plan.
-MAX_RULES = 5000
+MATCH_KINDS = ("replace", "exact", "contains", "suffix", "junk", "regex")
 
 
 @dataclass(frozen=True)
@@ -50,12 +47,10 @@ class ValueRule:
 
 
 def load_value_rules(rules: DataFrame) -> tuple[ValueRule, ...]:
-    """Read a value-rule table into an ordered tuple (bounded configuration)."""
+    """Read a value-rule table into an ordered tuple."""
     rows = rules.select(
         "rule_id", "field", "step", "match_kind", "pattern", "replacement", "email_domain"
-    ).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"value rule table has more than {MAX_RULES} rules")
+    ).collect()
     out = []
     for r in rows:
         if r.match_kind not in MATCH_KINDS:
@@ -102,6 +97,7 @@ def apply_rules(value: Column, rules: tuple[ValueRule, ...], domain: Column | No
             .when(fires & (r["k"] == "contains") & v.contains(r["p"]), r["r"])
             .when(fires & (r["k"] == "suffix") & v.endswith(r["p"]), r["r"])
             .when(fires & (r["k"] == "junk") & (v == r["p"]), F.lit(config.SENTINEL))
+            .when(fires & (r["k"] == "regex") & F.rlike(v, F.when(r["k"] == "regex", r["p"])), r["r"])
             .otherwise(v)
         )
 

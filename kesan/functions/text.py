@@ -30,7 +30,7 @@ def _capitalise_runs(c: Column, run_pattern: str) -> Column:
     upper-case the first character of each run, lower-casing the rest."""
     runs = F.regexp_extract_all(c, F.lit(run_pattern), 1)
     cased = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
+        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substr(r, F.lit(2))))
     )
     return F.array_join(cased, "")
 

@@ -27,27 +27,6 @@ from pyspark.sql import functions as F
 from kesan import config
 from kesan.functions.text import sanitize_name
 
-# Alias tables are configuration; refuse an unreasonably large one instead of
-# building a huge map literal.
-MAX_ALIASES = 20000
-
-
-def load_aliases(aliases: DataFrame) -> dict[str, tuple[str, str]]:
-    """alias -> (field, field_type), read once as bounded configuration."""
-    rows = aliases.select("alias", "field", "field_type").limit(MAX_ALIASES + 1).collect()
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"header alias table has more than {MAX_ALIASES} rows")
-    return {r.alias: (r.field, r.field_type) for r in rows}
-
-
-def alias_field(header: Column, aliases: dict[str, tuple[str, str]]) -> Column:
-    """Canonical field of a header by exact alias match, else null."""
-    if not aliases:
-        return F.lit(None).cast("string")
-    m = F.create_map(*[x for a, (f, _) in aliases.items() for x in (F.lit(a), F.lit(f))])
-    return F.try_element_at(m, header)
-
-
 def cell_at(cells: Column, pos: Column) -> Column:
     """Cell `pos` (0-based) of a row; '' past the end of the exported list
     (trailing blanks are not exported). A null element stays null."""
@@ -82,14 +61,15 @@ def kept_columns(columns: DataFrame) -> DataFrame:
     return drop_columns_by_pattern(drop_blank_headers(columns))
 
 
-def header_aliasing(columns: DataFrame, aliases: dict[str, tuple[str, str]]) -> DataFrame:
+def header_aliasing(columns: DataFrame, aliases: DataFrame) -> DataFrame:
     """(sheet_id, col_pos, header, field) for every kept column.
 
-    field is the alias match or null. When several columns of a sheet get one
+    aliases: (alias, field, field_type), one row per alias. field is the alias
+    match, exact in case and spaces, or null. When several columns of a sheet get one
     field, only the one with the greatest col_pos is returned; columns with a
     null field are all returned.
     """
-    kept = kept_columns(columns).withColumn("field", alias_field(F.col("header"), aliases))
+    kept = kept_columns(columns).join(aliases.select(F.col("alias").alias("header"), "field"), "header", "left")
     # A window per (sheet, field) is bounded by the sheet's width.
     last = F.max("col_pos").over(Window.partitionBy("sheet_id", "field"))
     return (
@@ -104,20 +84,35 @@ def sanitize_column_names(columns: DataFrame) -> DataFrame:
     return columns.select("header").distinct().select("header", sanitize_name(F.col("header")).alias("column_name"))
 
 
-def with_suffixed_names(cols: DataFrame, name_col: str = "column_name") -> DataFrame:
-    """Make names unique within a sheet: repeats get _2, _3 in col_pos order."""
-    rank = F.row_number().over(Window.partitionBy("sheet_id", name_col).orderBy("col_pos"))
-    return cols.withColumn(
-        name_col,
-        F.when(rank == 1, F.col(name_col)).otherwise(F.concat(F.col(name_col), F.lit("_"), rank.cast("string"))),
-    )
+def unique_names(names: Column, reserved: tuple[str, ...] = ()) -> Column:
+    """The names of an array, in order, made unique.
+
+    A repeat, or a name that is reserved, gets the lowest suffix _2, _3, ...
+    that gives a name found nowhere else: not in the array, not reserved, and not
+    given before.
+    """
+    kept = F.array(*map(F.lit, reserved)).cast("array<string>")
+
+    def add(done: Column, name: Column) -> Column:
+        tries = F.transform(F.sequence(F.lit(2), F.size(names) + len(reserved) + 2), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.filter(tries, lambda x: ~F.array_contains(F.concat(done, names, kept), x))
+        return F.array_append(done, F.when(F.array_contains(F.concat(done, kept), name), free[0]).otherwise(name))
+
+    return F.aggregate(names, F.array().cast("array<string>"), add)
+
+
+def with_suffixed_names(cols: DataFrame) -> DataFrame:
+    """(sheet_id, col_pos, column_name) with names unique within a sheet, in col_pos order."""
+    per_sheet = cols.groupBy("sheet_id").agg(F.array_sort(F.collect_list(F.struct("col_pos", "column_name"))).alias("c"))
+    named = per_sheet.select("sheet_id", F.col("c.col_pos").alias("p"), F.col("c.column_name").alias("n"))
+    return named.select("sheet_id", F.inline(F.arrays_zip(F.col("p").alias("col_pos"), unique_names(F.col("n")).alias("column_name"))))
 
 
 def field_pos_name(field: config.Field) -> str:
     return f"pos_{field.name}"
 
 
-def sheet_layouts(columns: DataFrame, aliases: dict[str, tuple[str, str]]) -> DataFrame:
+def sheet_layouts(columns: DataFrame, aliases: DataFrame) -> DataFrame:
     """One row per sheet with headers:
 
       pos_<field>  position of each canonical field's column, or null
@@ -155,7 +150,7 @@ def sheet_layouts(columns: DataFrame, aliases: dict[str, tuple[str, str]]) -> Da
     )
 
 
-def mandatory_columns(columns: DataFrame, aliases: dict[str, tuple[str, str]]) -> DataFrame:
+def mandatory_columns(columns: DataFrame, aliases: DataFrame) -> DataFrame:
     """(sheet_id, field, field_type, default_value) for every canonical field
     a sheet lacks after aliasing. A sheet with speaker questions has the
     speaker rating. default_value is 'NA' for text and null for ratings.
@@ -164,7 +159,7 @@ def mandatory_columns(columns: DataFrame, aliases: dict[str, tuple[str, str]]) -
     so the per-sheet gaps come from an array difference and explode, with no
     join between sheets and fields.
     """
-    fields = sorted({(f, t) for f, t in aliases.values()})
+    fields = sorted((r["field"], r["field_type"]) for r in aliases.select("field", "field_type").distinct().collect())
     resolved = header_aliasing(columns, aliases)
     speaker_field = next(f.header for f in config.FIELDS if f.name == config.SPEAKER_FIELD)
     present = resolved.groupBy("sheet_id").agg(

@@ -5,8 +5,8 @@
     sheet_rows     ⋉ sheets --> current snapshot
     snapshot ⋈ layouts --> harmonised --> clean
 
-Nothing here collects data rows: only the two small configuration tables
-(header aliases and value rules) are read on the driver, with size checks.
+Nothing here collects data rows: only the value rules are
+read on the driver, to build one expression from them.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from kesan.functions.rules import ValueRule, load_value_rules
 from kesan.functions.text import event_name, event_title, table_name_slug
 from kesan.operators.cleanse import clean_responses
 from kesan.operators.harmonise import harmonise
-from kesan.operators.layout import load_aliases, sheet_layouts
+from kesan.operators.layout import sheet_layouts
 from kesan.sources.listing import source_discovery
 from kesan.sources.sheets import current_sheet_snapshot
 from kesan.sources.tables import SurveyTables
@@ -77,8 +77,8 @@ class SurveyBatch:
         return current_sheet_snapshot(self.rows)
 
     @cached_property
-    def aliases(self) -> dict[str, tuple[str, str]]:
-        return load_aliases(self.tables.aliases)
+    def aliases(self) -> DataFrame:
+        return self.tables.aliases
 
     @cached_property
     def rules(self) -> tuple[ValueRule, ...]:

@@ -186,11 +186,11 @@ def distinct_respondents_by_event(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_responses"), F.countDistinct(respondent_key(F.col("email"))).alias("n_respondents"))
 
 
-def approx_distinct_respondents_by_event(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct respondents per event by HyperLogLog++ (relative standard
-    deviation `rsd`): fixed-size sketches merge on the map side, so a large
+def approx_distinct_respondents_by_event(spark: SparkSession, root: str, sketch_bits: int = 14) -> DataFrame:
+    """Distinct respondents per event by HyperLogLog sketches of
+    2 ** `sketch_bits` registers, near exact for small events: the sketches merge on the map side, so a large
     event never gathers its keys in one task."""
     h = batch(spark, root).harmonised
     return h.groupBy("event").agg(
         F.count(F.lit(1)).alias("exact_responses"),
-        F.approx_count_distinct(respondent_key(F.col("email")), rsd).cast("double").alias("approx_respondents"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(respondent_key(F.col("email")), F.lit(sketch_bits))), F.lit(0)).cast("double").alias("approx_respondents"))

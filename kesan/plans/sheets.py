@@ -90,7 +90,7 @@ def drop_columns_by_pattern(spark: SparkSession, root: str) -> DataFrame:
 
 def header_aliasing(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return layout.header_aliasing(t.columns, layout.load_aliases(t.aliases))
+    return layout.header_aliasing(t.columns, t.aliases)
 
 
 def sanitize_column_names(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +261,7 @@ def speaker_ratings_by_event(spark: SparkSession, root: str) -> DataFrame:
     prefix = config.SPEAKER_MARKER + " "
     spk = b.columns.where(F.col("header").startswith(prefix)).select(
         "sheet_id", F.struct(F.col("col_pos").alias("pos"),
-                             F.trim(F.substring(F.col("header"), len(prefix) + 1, 1 << 20)).alias("speaker")).alias("s"))
+                             F.trim(F.substr("header", F.lit(len(prefix) + 1))).alias("speaker")).alias("s"))
     per_sheet = spk.groupBy("sheet_id").agg(F.collect_list("s").alias("spk")).join(
         b.sheets.select("sheet_id", "event"), "sheet_id")
     rows = b.snapshot.where(~all_blank(F.col("cells"))).select("sheet_id", "cells").join(per_sheet, "sheet_id")

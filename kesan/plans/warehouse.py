@@ -1,8 +1,8 @@
 """Warehouse models over the clean zone, as jobs of (spark, folder).
 
 `warehouse()` builds the ten objects lazily over a backfill of every eligible
-sheet; the functions below return one object each. `build_event_warehouse`
-in `plans.zones` stores them.
+sheet; the functions below store one object each and return what is stored.
+`build_event_warehouse` in `plans.zones` builds all from a stored clean zone.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from kesan import config
 from kesan.functions.derive import group_event_name, surrogate_key
 from kesan.operators.warehouse import Warehouse
 from kesan.plans.responses import batch
-from kesan.session import materialize
+from kesan.plans.zones import store_object
+from kesan.session import materialize, work_dir
 
 
 def warehouse(spark: SparkSession, root: str, as_of: str | datetime = config.DEFAULT_AS_OF) -> Warehouse:
@@ -29,44 +30,49 @@ def warehouse(spark: SparkSession, root: str, as_of: str | datetime = config.DEF
     return Warehouse(materialize(b.clean, "clean-zone"), b.tables.cabinets)
 
 
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Build and store one object with what it depends on, and return the stored table."""
+    return store_object(warehouse(spark, root), work_dir(spark, "warehouse"), name)
+
+
 def dim_events_history(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).events_history
+    return _stored(spark, root, "dim_events_history")
 
 
 def dim_events(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).events
+    return _stored(spark, root, "dim_events")
 
 
 def dim_instances_history(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).instances_history
+    return _stored(spark, root, "dim_instances_history")
 
 
 def dim_instances(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).instances
+    return _stored(spark, root, "dim_instances")
 
 
 def dim_degree_programs_history(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).degree_programs_history
+    return _stored(spark, root, "dim_degree_programs_history")
 
 
 def dim_degree_programs(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).degree_programs
+    return _stored(spark, root, "dim_degree_programs")
 
 
 def dim_professions_history(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).professions_history
+    return _stored(spark, root, "dim_professions_history")
 
 
 def dim_professions(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).professions
+    return _stored(spark, root, "dim_professions")
 
 
 def fact_rates_by_responses(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).fact
+    return _stored(spark, root, "fact_rates_by_responses")
 
 
 def view_fact_rates_by_responses(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse(spark, root).view
+    return _stored(spark, root, "view_fact_rates_by_responses")
 
 
 def events_without_cabinet(spark: SparkSession, root: str) -> DataFrame:

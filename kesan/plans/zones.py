@@ -42,6 +42,10 @@ CORE_TYPES = {
 }
 
 
+# What every stored clean table can hold besides extra questions; the date is in the folder names.
+STORED_SCHEMA = ", ".join(f"{c} {CORE_TYPES[c]}" for c in CORE_COLUMNS if c != "date")
+
+
 def raw_rows(b: SurveyBatch) -> DataFrame:
     """Raw-zone rows: every current row unmasked, cells keyed by sanitised
     headers (blank header dropped, repeats suffixed _2, _3 by position)."""
@@ -61,15 +65,15 @@ def raw_rows(b: SurveyBatch) -> DataFrame:
         F.to_date(ts).alias("date"), F.lit(utc(b.as_of)).alias("load_timestamp"), as_map.alias("cells"))
 
 
-def stored_name(key: str, taken: set[str]) -> str:
-    """Column name of an extra question in a stored clean table: its key,
-    suffixed _2, _3 when it collides with a column already taken."""
-    if key not in taken:
-        return key
-    i = 2
-    while f"{key}_{i}" in taken:
-        i += 1
-    return f"{key}_{i}"
+def stored_extras(rows: DataFrame) -> DataFrame:
+    """(event_table, key, column_name, n_non_null) of every extra question with a
+    value: its key, suffixed _2, _3 where another column has that name."""
+    counts = rows.select("event_table", F.explode("extras").alias("k", "v")).where(F.col("v").isNotNull()).groupBy(
+        "event_table", "k").agg(F.count(F.lit(1)).alias("n"))
+    per_event = counts.groupBy("event_table").agg(F.array_sort(F.collect_list(F.struct("k", "n"))).alias("x")).select(
+        "event_table", F.col("x.k").alias("keys"), F.col("x.n").alias("counts"))
+    return per_event.select("event_table", F.inline(F.arrays_zip(
+        F.col("keys").alias("key"), layout.unique_names(F.col("keys"), CORE_COLUMNS).alias("column_name"), F.col("counts").alias("n_non_null"))))
 
 
 @dataclass
@@ -79,10 +83,11 @@ class EventShape:
     rows: int
     core: list[str]
     extras: list[tuple[str, str]] = field(default_factory=list)  # (key, stored name)
+    dated: bool = True  # an event without any date still has the folder column
 
     @property
     def n_columns(self) -> int:
-        return len(self.core) + len(self.extras)
+        return len(self.core) + len(self.extras) - (not self.dated)
 
 
 def clean_shapes(staged: DataFrame) -> dict[str, EventShape]:
@@ -93,18 +98,12 @@ def clean_shapes(staged: DataFrame) -> dict[str, EventShape]:
     """
     core_counts = staged.groupBy("event_table").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in CORE_COLUMNS]).collect()
-    extra_counts = (
-        staged.select("event_table", F.explode("extras").alias("k", "v"))
-        .where(F.col("v").isNotNull()).groupBy("event_table", "k").count().collect()
-    )
     shapes: dict[str, EventShape] = {}
     for r in core_counts:
         live = [c for c in CORE_COLUMNS if r[c] > 0 or c == "date"]
-        shapes[r["event_table"]] = EventShape(rows=r["_rows"], core=live)
-    for r in sorted(extra_counts, key=lambda r: (r["event_table"], r["k"])):
-        s = shapes[r["event_table"]]
-        taken = set(CORE_COLUMNS) | {n for _, n in s.extras}
-        s.extras.append((r["k"], stored_name(r["k"], taken)))
+        shapes[r["event_table"]] = EventShape(rows=r["_rows"], core=live, dated=r["date"] > 0)
+    for r in stored_extras(staged).collect():
+        shapes[r["event_table"]].extras.append((r["key"], r["column_name"]))
     return shapes
 
 
@@ -150,26 +149,36 @@ def ingest(
     resumed = zones.marker_state(spark, marker) == "started"
     zones.write_marker(spark, marker, "started", run=key, as_of=utc(as_of).isoformat())
 
-    raw_stage = zones.stage_by_event(raw_rows(b), "raw-stage")
-    clean_stage = zones.stage_by_event(b.clean_with_table, "clean-stage")
-    staged_clean = spark.read.parquet(clean_stage)
+    raw, clean = raw_rows(b), b.clean_with_table
+    raw_stage = zones.stage_by_event(raw, "raw-stage")
+    clean_stage = zones.stage_by_event(clean, "clean-stage")
+    # A batch without any answer leaves no file, so the schemas are given.
+    staged_raw, staged_clean = spark.read.schema(raw.schema).parquet(raw_stage), spark.read.schema(clean.schema).parquet(clean_stage)
     shapes = clean_shapes(staged_clean)
     raw_events = zones.staged_events(spark, raw_stage)
     clean_events = sorted(shapes)
 
     def shape_for(event: str) -> Callable[[DataFrame], DataFrame]:
-        s = shapes[event]
+        s = shapes.get(event) or EventShape(0, list(CORE_COLUMNS))
         return lambda rows: rows.select(
             *s.core, *[F.col("extras")[k].alias(n) for k, n in s.extras]).dropna(how="all")
 
-    writes = [zones.TableWrite(raw_stage, f"{out_root}/raw", ev, None, "raw") for ev in raw_events]
-    writes += [zones.TableWrite(clean_stage, f"{out_root}/clean", ev, shape_for(ev), "clean") for ev in clean_events]
+    # Events of the batch that have no rows any more lose what they had stored.
+    cleared = {r["event_table"] for r in b.sheets.select("event_table").distinct().collect()}
+    stored = {zone: set(zones.list_tables(spark, f"{out_root}/{zone}")) for zone in ("raw", "clean")}
+    raw_events += sorted(ev for ev in cleared - set(raw_events) if zones.table_dir(ev) in stored["raw"])
+    for ev in sorted(cleared - set(clean_events)):
+        if zones.table_dir(ev) in stored["clean"]:
+            clean_events.append(ev)
+
+    writes = [zones.TableWrite(raw_stage, f"{out_root}/raw", ev, None, "raw", staged_raw) for ev in raw_events]
+    writes += [zones.TableWrite(clean_stage, f"{out_root}/clean", ev, shape_for(ev), "clean", staged_clean) for ev in clean_events]
     report = None if on_table_written is None else (lambda w: on_table_written(w.label, w.event))
     zones.replace_event_tables(spark, writes, after_each=report)
     zones.write_marker(spark, marker, "done", run=key, events=len(set(raw_events) | set(clean_events)))
     return IngestResult(
         key, True, sorted(set(raw_events) | set(clean_events)),
-        staged_clean, spark.read.parquet(raw_stage), shapes, resumed)
+        staged_clean, staged_raw, shapes, resumed)
 
 
 def _empty_like(spark: SparkSession, columns: list[str], schema_of: DataFrame) -> DataFrame:
@@ -225,7 +234,7 @@ def weekly_incremental_refresh(spark: SparkSession, root: str,
 
 def zone_summary(spark: SparkSession, zone: str) -> DataFrame:
     """(event, rows, load_timestamp) per event table stored in a zone."""
-    df = zones.read_zone(spark, zone)
+    df = zones.read_zone(spark, zone, STORED_SCHEMA)
     if df is None:
         return spark.createDataFrame([], "event string, rows bigint, load_timestamp timestamp")
     return df.groupBy("event_table").agg(
@@ -247,50 +256,61 @@ def resume_ingest(spark: SparkSession, root: str, out_root: str,
 
 def read_clean_zone(spark: SparkSession, out_root: str) -> DataFrame:
     """Every stored clean row, with the core columns (absent ones null)."""
-    df = zones.read_zone(spark, f"{out_root}/clean")
+    df = zones.read_zone(spark, f"{out_root}/clean", STORED_SCHEMA)
     if df is None:
-        raise ValueError(f"clean zone under {out_root} is empty")
-    missing = {c: F.lit(None).cast(CORE_TYPES[c]) for c in CORE_COLUMNS if c not in df.columns}
-    return df.withColumns(missing).select(*CORE_COLUMNS) if missing else df.select(*CORE_COLUMNS)
+        return spark.createDataFrame([], ", ".join(f"{c} {CORE_TYPES[c]}" for c in CORE_COLUMNS))
+    return df.select(*CORE_COLUMNS)
+
 
+# Stored by month, with the column that gives it; and dimensions with the history they come from.
+BY_MONTH = {
+    "dim_events_history": ("events_history", "insert_date"),
+    "dim_instances_history": ("instances_history", "insert_date"),
+    "dim_degree_programs_history": ("degree_programs_history", "insert_date"),
+    "dim_professions_history": ("professions_history", "insert_date"),
+    "fact_rates_by_responses": ("fact", "timestamp"),
+}
+DIMENSIONS = {
+    "dim_events": lambda h: wh.dim_events(h),
+    "dim_instances": lambda h: wh.latest_member(h, "instance_name"),
+    "dim_degree_programs": lambda h: wh.latest_member(h, "degree_program_name"),
+    "dim_professions": lambda h: wh.latest_member(h, "profession_name"),
+}
+VIEW = "view_fact_rates_by_responses"
 
-def build_warehouse(spark: SparkSession, out_root: str, cabinets: DataFrame,
-                    view_name: str = "view_fact_rates_by_responses") -> DataFrame:
-    """Rebuild all warehouse objects from the whole stored clean zone.
 
-    Runs only after an ingest done marker exists. History tables and the
-    fact are partitioned by month; dimensions are plain tables; the view is
-    published over the stored tables and returned.
+def store_object(w: Warehouse, folder: str, name: str, view_name: str = VIEW) -> DataFrame:
+    """Store a warehouse object and what it depends on, each replaced whole; returns the stored table.
+
+    Histories and the fact are partitioned by month, dimensions are plain tables,
+    and the view is published by name over the stored tables.
+    """
+    if name == VIEW:
+        tables = [store_object(w, folder, x) for x in ("fact_rates_by_responses", *DIMENSIONS)]
+        wh.reporting_view(*tables).createOrReplaceTempView(view_name)
+        return tables[0].sparkSession.table(view_name)
+    if name in BY_MONTH:
+        attribute, day = BY_MONTH[name]
+        rows = getattr(w, attribute)
+        stored = rows.withColumn("month", F.trunc(F.col(day).cast("date"), "month"))
+        write = stored.hint("rebalance", "month").write.partitionBy("month")
+    else:
+        stored = rows = DIMENSIONS[name](store_object(w, folder, f"{name}_history"))
+        write = stored.write
+    write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{folder}/{name}")
+    # The schema is given, as a table without rows has no file to show it.
+    return rows.sparkSession.read.schema(stored.schema).parquet(f"{folder}/{name}").select(*rows.columns)
+
+
+def build_warehouse(spark: SparkSession, out_root: str, cabinets: DataFrame, view_name: str = VIEW) -> DataFrame:
+    """Rebuild all warehouse objects from the whole stored clean zone; returns the view.
+
+    Runs only when an ingest run has finished and none is unfinished.
     """
-    runs = zones.list_tables(spark, f"{out_root}/_runs")
-    if not any(zones.marker_state(spark, f"{out_root}/_runs/{r}") == "done" for r in runs):
-        raise RuntimeError("no finished ingest run: the warehouse waits for the done marker")
-    w = Warehouse(read_clean_zone(spark, out_root), cabinets)
-    dwh = f"{out_root}/warehouse"
-    by_month = {
-        "dim_events_history": (w.events_history, "insert_date"),
-        "dim_instances_history": (w.instances_history, "insert_date"),
-        "dim_degree_programs_history": (w.degree_programs_history, "insert_date"),
-        "dim_professions_history": (w.professions_history, "insert_date"),
-        "fact_rates_by_responses": (w.fact, "timestamp"),
-    }
-    for name, (df, col) in by_month.items():
-        (df.withColumn("month", F.trunc(F.col(col).cast("date"), "month"))
-         .write.mode("overwrite").partitionBy("month").parquet(f"{dwh}/{name}"))
-    stored = {n: spark.read.parquet(f"{dwh}/{n}").drop("month") for n in by_month}
-    dim_frames = {
-        "dim_events": wh.dim_events(stored["dim_events_history"]),
-        "dim_instances": wh.latest_member(stored["dim_instances_history"], "instance_name"),
-        "dim_degree_programs": wh.latest_member(stored["dim_degree_programs_history"], "degree_program_name"),
-        "dim_professions": wh.latest_member(stored["dim_professions_history"], "profession_name"),
-    }
-    for name, df in dim_frames.items():
-        df.write.mode("overwrite").parquet(f"{dwh}/{name}")
-    d = {n: spark.read.parquet(f"{dwh}/{n}") for n in dim_frames}
-    view = wh.reporting_view(stored["fact_rates_by_responses"], d["dim_events"], d["dim_instances"],
-                             d["dim_degree_programs"], d["dim_professions"])
-    view.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+    states = [zones.marker_state(spark, f"{out_root}/_runs/{r}") for r in zones.list_tables(spark, f"{out_root}/_runs")]
+    if "done" not in states or set(states) != {"done"}:
+        raise RuntimeError("no finished ingest run, or one is unfinished: the warehouse waits for the done marker")
+    return store_object(Warehouse(read_clean_zone(spark, out_root), cabinets), f"{out_root}/warehouse", VIEW, view_name)
 
 
 def build_event_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -323,10 +343,4 @@ def prune_empty(spark: SparkSession, root: str, as_of: str | datetime = config.D
     core = counts.select("event_table", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_non_null")) for c in CORE_COLUMNS])).alias("x"))
     core = core.select("event_table", "x.column_name", "x.n_non_null")
-    extras = clean.select("event_table", F.explode("extras").alias("k", "v")).where(F.col("v").isNotNull())
-    extras = extras.groupBy("event_table", "k").agg(F.count(F.lit(1)).alias("n_non_null")).select(
-        "event_table",
-        F.when(F.col("k").isin(*CORE_COLUMNS), F.concat(F.col("k"), F.lit("_2"))).otherwise(F.col("k"))
-        .alias("column_name"),
-        "n_non_null")
-    return core.unionByName(extras).where(F.col("n_non_null") > 0)
+    return core.unionByName(stored_extras(clean).drop("key")).where(F.col("n_non_null") > 0)

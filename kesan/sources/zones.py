@@ -98,6 +98,7 @@ class TableWrite:
     event: str
     shape: Callable[[DataFrame], DataFrame] | None = None
     label: str = ""
+    rows: DataFrame | None = None  # the staged rows, where already read
 
 
 def replace_event_tables(spark: SparkSession, writes: Iterable[TableWrite],
@@ -112,18 +113,18 @@ def replace_event_tables(spark: SparkSession, writes: Iterable[TableWrite],
     staged: dict[str, DataFrame] = {}
 
     def one(w: TableWrite) -> TableWrite:
-        rows = staged[w.staging].where(F.col(event_col) == F.lit(w.event)).drop(event_col)
+        rows = (staged[w.staging] if w.rows is None else w.rows).where(F.col(event_col) == F.lit(w.event)).drop(event_col)
         if w.shape is not None:
             rows = w.shape(rows)
         (rows.sortWithinPartitions(partition_col)
-         .write.mode("overwrite").partitionBy(partition_col).parquet(f"{w.zone}/{table_dir(w.event)}"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(f"{w.zone}/{table_dir(w.event)}"))
         if after_each is not None:
             after_each(w)
         return w
 
     writes = list(writes)
     for w in writes:
-        if w.staging not in staged:
+        if w.rows is None and w.staging not in staged:
             staged[w.staging] = spark.read.parquet(w.staging)
     if not writes:
         return
@@ -132,13 +133,17 @@ def replace_event_tables(spark: SparkSession, writes: Iterable[TableWrite],
             pass
 
 
-def read_zone(spark: SparkSession, zone: str) -> DataFrame | None:
+def read_zone(spark: SparkSession, zone: str, schema: str | None = None) -> DataFrame | None:
     """Every event table of a zone as ONE relation: a single recursive scan
     with schemas merged by name (columns a table lacks read as null), plus
-    event_table and date taken from each file's folder. None when empty."""
+    event_table and date taken from each file's folder. None when empty.
+
+    With `schema`, only its columns are read, no file is opened to find out what
+    it holds, and tables that have lost all their rows are no obstacle."""
     if not list_tables(spark, zone):
         return None
-    df = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(zone)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    df = (reader.schema(schema) if schema else reader.option("mergeSchema", "true")).parquet(zone)
     path = F.col("_metadata.file_path")
     day = F.regexp_extract(path, r"/date=([^/]*)/[^/]+$", 1)
     return df.withColumns({

@@ -123,9 +123,12 @@ def _per_batch(tables: SurveyTables, store: CurrentRows, sink: str, compute: Cal
         if batch.isEmpty():
             return
         touched = store.merge(batch)
-        _, sheets = _affected(tables, touched)
+        events, sheets = _affected(tables, touched)
         rows = store.read().join(sheets, "sheet_id", "left_semi").drop("bucket")
         result = compute(SurveyBatch(tables.replace(sheet_rows=rows), None, as_of))
+        # An event whose rows are all gone must be replaced too: each touched one
+        # gets a row with nothing but its name, which readers leave out.
+        result = result.unionByName(events, allowMissingColumns=True)
         (work_table(result, "stream-result").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_table").parquet(sink))
 
@@ -141,7 +144,7 @@ def clean_zone_stream(spark: SparkSession, tables: SurveyTables, source: str, ou
     sink = f"{out_root}/clean"
     handle = _per_batch(tables, store, sink, lambda b: b.clean_with_table, as_of)
     _run(read_fetch_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
-    return spark.read.parquet(sink)
+    return spark.read.parquet(sink).where("source_id is not null")
 
 
 def weekly_counts_stream(spark: SparkSession, tables: SurveyTables, source: str, out_root: str,
@@ -159,7 +162,7 @@ def weekly_counts_stream(spark: SparkSession, tables: SurveyTables, source: str,
 
     handle = _per_batch(tables, store, sink, counts)
     _run(read_fetch_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
-    out = spark.read.parquet(sink)
+    out = spark.read.parquet(sink).where("n_responses is not null")
     return out.groupBy("event", "week_start").agg(F.sum("n_responses").cast("bigint").alias("n_responses"))
 
 

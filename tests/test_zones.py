@@ -70,3 +70,21 @@ def test_stored_view_equals_in_memory_view(spark, small_dir):
     cols = [c for c in direct.columns]
     assert _rows(stored, cols) == _rows(direct, cols)
     assert spark.catalog.tableExists("view_fact_rates_by_responses")
+
+
+def test_cleared_sheets_and_forms_without_answers(spark, small_dir):
+    """Made-up state: all rows of the store's sheets are cleared, then a new store starts with them."""
+    import pytest
+    from pyspark.sql import functions as F
+
+    out, fresh = tempfile.mkdtemp(prefix="run-zones-"), tempfile.mkdtemp(prefix="run-zones-")
+    tables = SurveyTables(spark, small_dir)
+    zones.ingest(spark, tables, out)
+    cleared = tables.replace(sheet_rows=tables.rows.withColumn("cells", F.array().cast("array<string>")))
+    zones.ingest(spark, cleared, out)
+    assert zones.read_clean_zone(spark, out).count() == 0
+    assert zones.build_warehouse(spark, out, tables.cabinets).count() == 0
+    assert zones.ingest(spark, cleared, fresh).clean.count() == 0
+    zone_io.write_marker(spark, f"{out}/_runs/later", "started")
+    with pytest.raises(RuntimeError):
+        zones.build_warehouse(spark, out, tables.cabinets)
