@@ -39,25 +39,46 @@ def _signatures(edits: int, probe: bool) -> Column:
             low, high = (max(-k, less - (edits - k)), min(k, less + (edits - k))) if probe else (0, 0)
             for move in range(low, high + 1):
                 at, size = start + move, end - start
-                rest = F.concat(_piece(0, at), _piece(at + size, n))
-                half = F.floor((length - size) / 2)
-                found.append(F.struct(
-                    F.xxhash64(length, F.lit(k), _piece(at, size)).alias("key"),
-                    F.hash(F.substring(rest, F.lit(1), half)).alias("head"),
-                    F.hash(F.substring(rest, half + less + 1, n)).alias("tail")))
+                # With two segments, what is beside the common one is in one piece.
+                rest, half = (at + size if k == 0 else F.lit(0)), F.floor((length - size) / 2)
+                beside = (_piece(rest, half), _piece(rest + half + less, length - size - half)) if edits == 1 else (F.lit(0), F.lit(0))
+                found.append(F.struct(F.xxhash64(length, F.lit(k), _piece(at, size)).alias("key"),
+                                      F.hash(beside[0]).alias("head"), F.hash(beside[1]).alias("tail")))
     return F.array(*found)
 
 
+#: Bits of the filter that finds the lines to verify: 8 MB, whatever the number of lines.
+FILTER_BITS = 1 << 26
+
+
+def _only(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines whose id is wanted.
+
+    A bitmap of fixed size first drops most others where they are read. Bits that
+    several ids share only let some more lines through to the exact join.
+    """
+    bit = F.pmod("line_id", F.lit(FILTER_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8) + 1, F.lit(1))), 16, 10).cast("int")
+    near = lines.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "bucket").where(
+        F.call_function("getbit", byte, (place % 8).cast("int")) == 1)
+    return near.select("line_id", "line").distinct().join(wanted, "line_id", "left_semi")
+
+
 def near_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
-    """(a, b, distance): ids of distinct lines within `edits` edits, a < b. lines: distinct (line_id, line)."""
-    sized = lines.select("line_id", F.length("line").alias("n"), "line")
+    """(a, b, distance): ids of distinct lines within `edits` edits, a < b.
+
+    lines: (line_id, line), the id being the line's xxhash64; repeats count once.
+    """
+    sized = lines.select("line").distinct().select(F.xxhash64("line").alias("line_id"), F.length("line").alias("n"), "line")
     index = sized.select(F.col("line_id").alias("x"), F.inline(_signatures(edits, False)))
     probes = sized.select(F.col("line_id").alias("y"), F.inline(_signatures(edits, True))).toDF("y", "key", "head_y", "tail_y")
     alike = (F.col("head") == F.col("head_y")) | (F.col("tail") == F.col("tail_y")) if edits == 1 else F.lit(True)
     pairs = materialize(probes.join(index, "key").where((F.col("x") != F.col("y")) & alike).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "line-pairs")
     involved = pairs.select(F.col("a").alias("line_id")).unionByName(pairs.select(F.col("b").alias("line_id"))).distinct()
-    texts = materialize(lines.select("line_id", "line").join(involved, "line_id", "left_semi"), "line-texts")
+    texts = materialize(_only(lines, materialize(involved, "line-ids")), "line-texts")
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     return both.withColumn("distance", F.levenshtein("line_a", "line_b", edits)).where("distance >= 0").select("a", "b", "distance")
 
@@ -82,7 +103,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = materialize(lines.select("doc_id", "line_no", line_id), "line-places")
     first = materialize(places.groupBy("line_id").agg(
         F.min("doc_id").alias("first_doc_id"), F.min_by("line_no", F.struct("doc_id", "line_no")).alias("first_line_no")), "first-lines")
-    near = near_lines(lines.select("line").distinct().select(line_id, "line"), edits)
+    near = near_lines(lines.select(line_id, "line"), edits)
     near = near.select("a", "b", "distance").unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
     earlier = near.join(first.withColumnRenamed("line_id", "b"), "b").groupBy(F.col("a").alias("line_id")).agg(
         F.min(F.struct("first_doc_id", "first_line_no", "distance")).alias("other"))
