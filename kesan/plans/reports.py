@@ -125,13 +125,23 @@ def _by_event_name(per_event: DataFrame, keys: list[str], sums: list[str]) -> Da
     return named.groupBy("event_name", *keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
 
 
+def revisit_answer(column: str) -> Column:
+    """'yes', 'maybe', 'no' or 'unknown', from a free-text answer."""
+    a = F.lower(_strip(F.col(column)))
+    return (F.when(a.startswith("ya"), "yes").when(a.startswith("mungkin"), "maybe")
+            .when(a.startswith("tidak"), "no").otherwise("unknown"))
+
+
+def written_comment(column: str) -> Column:
+    """Whether a comment says anything: not null, blank, 'NA' or '-'."""
+    comment = _strip(F.col(column))
+    return comment.isNotNull() & ~comment.isin("", "NA", "-")
+
+
 def revisit_intent_by_event(spark: SparkSession, root: str) -> DataFrame:
     """Share of respondents per event who would attend again, maybe, or not."""
     c = batch(spark, root).clean
-    a = F.lower(_strip(F.col("keikutsertaan_lanjutan")))
-    cls = (F.when(a.startswith("ya"), "yes").when(a.startswith("mungkin"), "maybe")
-           .when(a.startswith("tidak"), "no").otherwise("unknown"))
-    per_event = c.select("event", cls.alias("cls")).groupBy("event").agg(
+    per_event = c.select("event", revisit_answer("keikutsertaan_lanjutan").alias("cls")).groupBy("event").agg(
         F.count(F.lit(1)).alias("n_responses"),
         *[F.count(F.when(F.col("cls") == k, 1)).alias(f"n_{k}") for k in ("yes", "maybe", "no", "unknown")])
     out = _by_event_name(per_event, [], ["n_responses", "n_yes", "n_maybe", "n_no", "n_unknown"])
@@ -160,8 +170,7 @@ def cohort_year_mix_by_event(spark: SparkSession, root: str) -> DataFrame:
 def comment_coverage_by_event(spark: SparkSession, root: str) -> DataFrame:
     c = batch(spark, root).clean
     comment = _strip(F.col("kritik_dan_saran"))
-    written = comment.isNotNull() & ~comment.isin("", "NA", "-")
-    per_event = c.select("event", written.alias("w"), F.length(comment).alias("n")).groupBy("event").agg(
+    per_event = c.select("event", written_comment("kritik_dan_saran").alias("w"), F.length(comment).alias("n")).groupBy("event").agg(
         F.count(F.lit(1)).alias("n_responses"),
         F.count(F.when(F.col("w"), 1)).alias("n_commented"),
         F.sum(F.when(F.col("w"), F.col("n"))).alias("chars"),
