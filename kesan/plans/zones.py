@@ -1,22 +1,23 @@
 """Ingest runs that store the raw and clean zones, and the warehouse build.
 
-    out/raw/<event_table>/date=...      unmasked sheet rows per event
-    out/clean/<event_table>/date=...    clean rows per event, empty columns dropped
-    out/_runs/<run>/                    run state: 'started', then 'done' once
-                                        both zones are in place
-    out/warehouse/<object>/             history tables, dimensions, fact
+    out/raw/        unmasked sheet rows, by run, event and date
+    out/clean/      clean rows, by run, event and date, without an event's empty columns
+    out/_published/ which run holds each event
+    out/_runs/      run states: 'started', then 'done' once both zones are published
+    out/warehouse/  history tables, dimensions, fact
 
 A run key names each run: 'backfill' for a full ingest, or the window start
 of a weekly run. Rerunning a run recomputes its batch from the inputs and
-replaces the same event tables, so a rerun (or a restart after a stop at any
+replaces the same events, so a rerun (or a restart after a stop at any
 point) leaves the zones as after one uninterrupted run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from kesan.operators.cleanse import CLEAN_COLUMNS
 from kesan.operators import warehouse as wh
 from kesan.operators.warehouse import Warehouse
 from kesan.plans.batch import SurveyBatch
-from kesan.session import work_dir
+from kesan.session import materialize, work_dir
 from kesan.sources import zones
 from kesan.sources.listing import skip_empty_batch, window_bounds
 from kesan.sources.tables import SurveyTables, utc
@@ -42,8 +43,9 @@ CORE_TYPES = {
 }
 
 
-# What every stored clean table can hold besides extra questions; the date is in the folder names.
-STORED_SCHEMA = ", ".join(f"{c} {CORE_TYPES[c]}" for c in CORE_COLUMNS if c != "date")
+# What the zones hold; the date is in the folder names.
+STORED_SCHEMA = ", ".join(f"{c} {CORE_TYPES[c]}" for c in CORE_COLUMNS if c != "date") + ", extras map<string, string>"
+RAW_SCHEMA = "source_id string, row_pos bigint, timestamp timestamp_ntz, load_timestamp timestamp, cells map<string, string>"
 
 
 def raw_rows(b: SurveyBatch) -> DataFrame:
@@ -76,46 +78,42 @@ def stored_extras(rows: DataFrame) -> DataFrame:
         F.col("keys").alias("key"), layout.unique_names(F.col("keys"), CORE_COLUMNS).alias("column_name"), F.col("counts").alias("n_non_null"))))
 
 
-@dataclass
-class EventShape:
-    """Columns stored for one event table of the clean zone."""
-
-    rows: int
-    core: list[str]
-    extras: list[tuple[str, str]] = field(default_factory=list)  # (key, stored name)
-    dated: bool = True  # an event without any date still has the folder column
+def clean_shapes(clean: DataFrame) -> DataFrame:
+    """What each event stores: (event_table, n_rows, core, extras).
 
-    @property
-    def n_columns(self) -> int:
-        return len(self.core) + len(self.extras) - (not self.dated)
+    core: its columns with any value, and always the date; extras: the stored
+    name of each extra question with any value.
+    """
+    live = [F.when((F.count(F.col(c)) > 0) | F.lit(c == "date"), F.lit(c)) for c in CORE_COLUMNS]
+    core = clean.groupBy("event_table").agg(F.count(F.lit(1)).alias("n_rows"), F.array_compact(F.array(*live)).alias("core"))
+    names = stored_extras(clean).groupBy("event_table").agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "column_name"))).alias("extras"))
+    return core.join(names, "event_table", "left")
 
 
-def clean_shapes(staged: DataFrame) -> dict[str, EventShape]:
-    """Per event table, the columns with any non-null value.
+def write_clean_zone(clean: DataFrame, shapes: DataFrame, out_root: str, run: str) -> None:
+    """Store clean rows without the columns that are empty in their event.
 
-    Two aggregate jobs whose results are one count per (event, column):
-    metadata-sized, so they come to the driver to shape the writes.
+    Events with the same columns share one write, so the jobs grow with the
+    different sets of columns in use.
     """
-    core_counts = staged.groupBy("event_table").agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(c) for c in CORE_COLUMNS]).collect()
-    shapes: dict[str, EventShape] = {}
-    for r in core_counts:
-        live = [c for c in CORE_COLUMNS if r[c] > 0 or c == "date"]
-        shapes[r["event_table"]] = EventShape(rows=r["_rows"], core=live, dated=r["date"] > 0)
-    for r in stored_extras(staged).collect():
-        shapes[r["event_table"]].extras.append((r["key"], r["column_name"]))
-    return shapes
+    named = F.map_from_entries(F.transform(
+        F.filter(F.map_entries("extras"), lambda e: e["value"].isNotNull()),
+        lambda e: F.struct(F.element_at("names", e["key"]).alias("key"), e["value"].alias("value"))))
+    shapes = shapes.select("event_table", "core", F.col("extras").alias("names"))
+    rows = clean.join(shapes, "event_table").withColumn("extras", named)
+    for columns in [r["core"] for r in shapes.select("core").distinct().collect()] or [CORE_COLUMNS]:
+        own = rows.where(F.col("core") == F.array(*[F.lit(c) for c in columns]))
+        zones.write_zone(own.select("event_table", *columns, "extras"), out_root, "clean", run)
 
 
 @dataclass
 class IngestResult:
     run_key: str
     ran: bool
-    events: list[str]
-    clean: DataFrame | None
-    raw: DataFrame | None
-    shapes: dict[str, EventShape]
-    resumed: bool
+    clean: DataFrame | None = None
+    raw: DataFrame | None = None
+    shapes: DataFrame | None = None
 
 
 def run_key(window_start: str | datetime | None) -> str:
@@ -128,15 +126,15 @@ def ingest(
     out_root: str,
     window_start: str | datetime | None = None,
     as_of: str | datetime | None = None,
-    on_table_written: Callable[[str, str], None] | None = None,
+    on_zone_written: Callable[[str], None] | None = None,
 ) -> IngestResult:
     """Ingest the batch of one run into both zones.
 
     window_start None ingests every eligible sheet; otherwise only sheets
     changed in [window_start, window_start + 7 days], stamped with the
     window end as load time. With no sheet, nothing is read or written.
-    `on_table_written(zone, event_table)` is called after each table is in
-    place (progress reporting).
+    `on_zone_written(zone)` is called after each zone's rows are stored, before
+    they are published (progress reporting).
     """
     if as_of is None:
         as_of = config.DEFAULT_AS_OF if window_start is None else window_bounds(window_start)[1]
@@ -145,40 +143,22 @@ def ingest(
     marker = f"{out_root}/_runs/{key}"
     ran, _ = skip_empty_batch(b.discovered)
     if not ran:
-        return IngestResult(key, False, [], None, None, {}, False)
-    resumed = zones.marker_state(spark, marker) == "started"
+        return IngestResult(key, False)
     zones.write_marker(spark, marker, "started", run=key, as_of=utc(as_of).isoformat())
 
-    raw, clean = raw_rows(b), b.clean_with_table
-    raw_stage = zones.stage_by_event(raw, "raw-stage")
-    clean_stage = zones.stage_by_event(clean, "clean-stage")
-    # A batch without any answer leaves no file, so the schemas are given.
-    staged_raw, staged_clean = spark.read.schema(raw.schema).parquet(raw_stage), spark.read.schema(clean.schema).parquet(clean_stage)
-    shapes = clean_shapes(staged_clean)
-    raw_events = zones.staged_events(spark, raw_stage)
-    clean_events = sorted(shapes)
-
-    def shape_for(event: str) -> Callable[[DataFrame], DataFrame]:
-        s = shapes.get(event) or EventShape(0, list(CORE_COLUMNS))
-        return lambda rows: rows.select(
-            *s.core, *[F.col("extras")[k].alias(n) for k, n in s.extras]).dropna(how="all")
-
-    # Events of the batch that have no rows any more lose what they had stored.
-    cleared = {r["event_table"] for r in b.sheets.select("event_table").distinct().collect()}
-    stored = {zone: set(zones.list_tables(spark, f"{out_root}/{zone}")) for zone in ("raw", "clean")}
-    raw_events += sorted(ev for ev in cleared - set(raw_events) if zones.table_dir(ev) in stored["raw"])
-    for ev in sorted(cleared - set(clean_events)):
-        if zones.table_dir(ev) in stored["clean"]:
-            clean_events.append(ev)
-
-    writes = [zones.TableWrite(raw_stage, f"{out_root}/raw", ev, None, "raw", staged_raw) for ev in raw_events]
-    writes += [zones.TableWrite(clean_stage, f"{out_root}/clean", ev, shape_for(ev), "clean", staged_clean) for ev in clean_events]
-    report = None if on_table_written is None else (lambda w: on_table_written(w.label, w.event))
-    zones.replace_event_tables(spark, writes, after_each=report)
-    zones.write_marker(spark, marker, "done", run=key, events=len(set(raw_events) | set(clean_events)))
-    return IngestResult(
-        key, True, sorted(set(raw_events) | set(clean_events)),
-        staged_clean, staged_raw, shapes, resumed)
+    run = f"{key}-{uuid4().hex[:12]}"
+    report = on_zone_written or (lambda zone: None)
+    zones.write_zone(raw_rows(b), out_root, "raw", run)
+    report("raw")
+    clean = materialize(b.clean_with_table, "clean-stage")
+    shapes = materialize(clean_shapes(clean), "clean-shapes")
+    write_clean_zone(clean, shapes, out_root, run)
+    report("clean")
+    # All events of the batch, also those that have no rows any more.
+    zones.publish(b.sheets, out_root, run)
+    zones.write_marker(spark, marker, "done", run=key)
+    raw = zones.read_zone(spark, out_root, "raw", RAW_SCHEMA).join(b.sheets.select("event_table").distinct(), "event_table", "left_semi")
+    return IngestResult(key, True, clean, raw, shapes)
 
 
 def _empty_like(spark: SparkSession, columns: list[str], schema_of: DataFrame) -> DataFrame:
@@ -210,8 +190,10 @@ def clean_zone_export(spark: SparkSession, root: str, as_of: str | datetime = co
     """Ingest every eligible sheet; per event table, rows and columns stored."""
     out = out_root or work_dir(spark, "zones")
     r = ingest(spark, SurveyTables(spark, root), out, None, as_of)
-    rows = [(ev, s.rows, s.n_columns) for ev, s in sorted(r.shapes.items())]
-    return spark.createDataFrame(rows, "event_table string, n_rows bigint, n_columns bigint")
+    if not r.ran:
+        return spark.createDataFrame([], "event_table string, n_rows bigint, n_columns bigint")
+    extras = F.coalesce(F.size(F.map_keys("extras")), F.lit(0))
+    return r.shapes.select("event_table", "n_rows", (F.size("core") + F.greatest(extras, F.lit(0))).cast("bigint").alias("n_columns"))
 
 
 WEEKLY_COLUMNS = ("event", "source_id", "row_pos", "timestamp", "date", "load_timestamp", "instansi",
@@ -232,23 +214,20 @@ def weekly_incremental_refresh(spark: SparkSession, root: str,
     return r.clean.select(*WEEKLY_COLUMNS)
 
 
-def zone_summary(spark: SparkSession, zone: str) -> DataFrame:
-    """(event, rows, load_timestamp) per event table stored in a zone."""
-    df = zones.read_zone(spark, zone, STORED_SCHEMA)
-    if df is None:
-        return spark.createDataFrame([], "event string, rows bigint, load_timestamp timestamp")
-    return df.groupBy("event_table").agg(
-        F.first("event").alias("event"), F.count(F.lit(1)).alias("rows"),
+def zone_summary(spark: SparkSession, out_root: str) -> DataFrame:
+    """(event, rows, load_timestamp) per event table of the clean zone."""
+    return zones.read_zone(spark, out_root, "clean", STORED_SCHEMA).groupBy("event_table").agg(
+        F.min("event").alias("event"), F.count(F.lit(1)).alias("rows"),
         F.max("load_timestamp").alias("load_timestamp")).select("event", "rows", "load_timestamp")
 
 
 def resume_ingest(spark: SparkSession, root: str, out_root: str,
                   start: str | datetime | None = config.DEFAULT_WINDOW_START) -> DataFrame:
     """Run (or restart) the run for `start` and return the clean zone's
-    per-event summary. An earlier attempt without a done marker is detected
-    and every table of the batch is rewritten before the marker is placed."""
+    per-event summary. What an earlier attempt left unpublished is never read;
+    the batch is written anew and published whole."""
     ingest(spark, SurveyTables(spark, root), out_root, start)
-    return zone_summary(spark, f"{out_root}/clean")
+    return zone_summary(spark, out_root)
 
 
 # ---------------------------------------------------------------- warehouse build
@@ -256,10 +235,7 @@ def resume_ingest(spark: SparkSession, root: str, out_root: str,
 
 def read_clean_zone(spark: SparkSession, out_root: str) -> DataFrame:
     """Every stored clean row, with the core columns (absent ones null)."""
-    df = zones.read_zone(spark, f"{out_root}/clean", STORED_SCHEMA)
-    if df is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {CORE_TYPES[c]}" for c in CORE_COLUMNS))
-    return df.select(*CORE_COLUMNS)
+    return zones.read_zone(spark, out_root, "clean", STORED_SCHEMA).select(*CORE_COLUMNS)
 
 
 # Stored by month, with the column that gives it; and dimensions with the history they come from.

@@ -1,44 +1,25 @@
-"""Per-event table zones (raw and clean) and run markers.
+"""Stored zones (raw and clean), what is published of them, and run markers.
 
-Layout under a zone folder:
+    <root>/<zone>/run=<run>/event_table=<event>/date=<day>/part-*.parquet
+    <root>/_published/<version>     which run holds each event
 
-    <zone>/<event_table>/date=YYYY-MM-DD/part-*.parquet   one table per event
+A run writes each zone into a folder of its own, in a number of jobs that does
+not grow with the events. Then it publishes its events by adding a version of
+the list that names a run for every event. Readers take the newest complete
+version, so they see both zones change at once, and nothing of a run that
+stopped. An event without rows left is published too, which empties it.
 
-A run replaces the whole table of every event in its batch and leaves other
-events' tables untouched. Dynamic partition overwrite on (event, date) would
-keep days that vanished from a sheet, so each touched table is replaced
-whole instead:
-
-1. the batch is staged once, partitioned by event_table, in a folder the
-   run creates under the shared checkpoint folder (one distributed write;
-   a rebalance hint lets adaptive execution split a hot event over several
-   tasks and merge small ones);
-2. every touched event table is overwritten from its staged partition,
-   which the scan reads alone by partition pruning. These per-event jobs
-   are independent and are submitted concurrently.
-
-Run markers are tiny JSON datasets written by Spark: an attempt marker at
-the start of a run and a done marker after both zones are in place, so a
-reader (or the warehouse build) can tell a finished run from an interrupted
-one.
+Run markers are tiny JSON datasets: 'started' at the start of a run, 'done' once
+it is published.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from datetime import datetime, timezone
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kesan.session import work_dir
-
-# Per-event replacement jobs submitted at once.
-WRITE_CONCURRENCY = 16
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,7 +33,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_tables(spark: SparkSession, zone: str) -> list[str]:
-    """Event tables present in a zone folder (directory metadata only)."""
+    """Names of the folders in a folder, without hidden ones."""
     if not path_exists(spark, zone):
         return []
     fs, p = _fs(spark, zone)
@@ -64,94 +45,45 @@ def list_tables(spark: SparkSession, zone: str) -> list[str]:
     return sorted(names)
 
 
-def table_dir(event_table: str) -> str:
-    """Folder name of an event table: the name percent-encoded, so titles
-    with ':', '/', '&' or accents give safe paths (decoded on read-back)."""
-    return quote(event_table, safe="")
-
+def write_zone(rows: DataFrame, root: str, zone: str, run: str) -> None:
+    """Add rows to a run's part of a zone, by event and day. No reader sees them before `publish`."""
+    (rows.hint("rebalance", "event_table", "date").write.mode("append")
+     .partitionBy("event_table", "date").parquet(f"{root}/{zone}/run={run}"))
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created (staging data only)."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
 
+def published(spark: SparkSession, root: str) -> DataFrame:
+    """(event_table, run) of every event, from the newest complete version."""
+    folder = f"{root}/_published"
+    done = [v for v in list_tables(spark, folder) if path_exists(spark, f"{folder}/{v}/_SUCCESS")]
+    schema = "event_table string, run string"
+    return spark.read.schema(schema).parquet(f"{folder}/{done[-1]}") if done else spark.createDataFrame([], schema)
 
-def stage_by_event(df: DataFrame, name: str, event_col: str = "event_table") -> str:
-    """Write a batch once, partitioned by event table; returns the folder."""
-    path = work_dir(df.sparkSession, name)
-    df.hint("rebalance", event_col).write.partitionBy(event_col).parquet(path)
-    return path
 
+def publish(events: DataFrame, root: str, run: str) -> None:
+    """Let readers take these events from `run`, and all others from where they were.
 
-def staged_events(spark: SparkSession, staging: str, event_col: str = "event_table") -> list[str]:
-    """Event tables present in a staging folder, from its directory names."""
-    prefix = f"{event_col}="
-    return [unquote(n[len(prefix):]) for n in list_tables(spark, staging) if n.startswith(prefix)]
-
-
-@dataclass
-class TableWrite:
-    """One event table to replace from a staging folder."""
-
-    staging: str
-    zone: str
-    event: str
-    shape: Callable[[DataFrame], DataFrame] | None = None
-    label: str = ""
-    rows: DataFrame | None = None  # the staged rows, where already read
+    Of two runs that publish at once, the later one fails and can be restarted.
+    """
+    spark = events.sparkSession
+    versions = list_tables(spark, f"{root}/_published")
+    events = events.select("event_table").distinct()
+    others = published(spark, root).join(events, "event_table", "left_anti")
+    (others.unionByName(events.withColumn("run", F.lit(run))).coalesce(1)
+     .write.parquet(f"{root}/_published/{int(versions[-1]) + 1 if versions else 1:010d}"))
 
 
-def replace_event_tables(spark: SparkSession, writes: Iterable[TableWrite],
-                         after_each: Callable[[TableWrite], None] | None = None,
-                         event_col: str = "event_table", partition_col: str = "date") -> None:
-    """Overwrite `<zone>/<event>` for each write from its staged rows.
+def read_zone(spark: SparkSession, root: str, zone: str, schema: str) -> DataFrame:
+    """All published rows of a zone as one relation. Columns that an event doesn't store are null.
 
-    `shape(rows)` may select or rename columns (the clean zone drops columns
-    empty within the event). The jobs are independent and run concurrently;
-    `after_each(write)` runs after each table is in place.
+    schema: the columns, without event_table and date, which come from the folders.
     """
-    staged: dict[str, DataFrame] = {}
-
-    def one(w: TableWrite) -> TableWrite:
-        rows = (staged[w.staging] if w.rows is None else w.rows).where(F.col(event_col) == F.lit(w.event)).drop(event_col)
-        if w.shape is not None:
-            rows = w.shape(rows)
-        (rows.sortWithinPartitions(partition_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(f"{w.zone}/{table_dir(w.event)}"))
-        if after_each is not None:
-            after_each(w)
-        return w
-
-    writes = list(writes)
-    for w in writes:
-        if w.rows is None and w.staging not in staged:
-            staged[w.staging] = spark.read.parquet(w.staging)
-    if not writes:
-        return
-    with ThreadPoolExecutor(max_workers=min(WRITE_CONCURRENCY, len(writes))) as pool:
-        for _ in pool.map(one, writes):
-            pass
-
-
-def read_zone(spark: SparkSession, zone: str, schema: str | None = None) -> DataFrame | None:
-    """Every event table of a zone as ONE relation: a single recursive scan
-    with schemas merged by name (columns a table lacks read as null), plus
-    event_table and date taken from each file's folder. None when empty.
-
-    With `schema`, only its columns are read, no file is opened to find out what
-    it holds, and tables that have lost all their rows are no obstacle."""
-    if not list_tables(spark, zone):
-        return None
-    reader = spark.read.option("recursiveFileLookup", "true")
-    df = (reader.schema(schema) if schema else reader.option("mergeSchema", "true")).parquet(zone)
-    path = F.col("_metadata.file_path")
-    day = F.regexp_extract(path, r"/date=([^/]*)/[^/]+$", 1)
-    return df.withColumns({
-        # file_path is a URI, so the percent-encoded folder name is encoded
-        # once more inside it.
-        "event_table": F.url_decode(F.url_decode(F.regexp_extract(path, r"/([^/]+)/date=[^/]*/[^/]+$", 1))),
-        "date": F.when(day != "__HIVE_DEFAULT_PARTITION__", day).cast("date"),
-    })
+    full = f"{schema}, run string, event_table string, date date"
+    if not path_exists(spark, f"{root}/{zone}"):
+        return spark.createDataFrame([], full).drop("run")
+    rows = spark.read.schema(full).parquet(f"{root}/{zone}")
+    # An empty name has the folder of missing values.
+    rows = rows.withColumn("event_table", F.coalesce("event_table", F.lit("")))
+    return rows.join(published(spark, root), ["run", "event_table"], "left_semi").drop("run")
 
 
 def write_marker(spark: SparkSession, path: str, state: str, **fields) -> None:

@@ -3,6 +3,7 @@
 import tempfile
 
 from kesan.plans import responses, zones
+from kesan.plans.batch import SurveyBatch
 from kesan.sources import zones as zone_io
 from kesan.sources.tables import SurveyTables
 
@@ -18,23 +19,23 @@ def test_backfill_round_trip_and_rerun(spark, small_dir):
     assert zone_io.marker_state(spark, f"{out}/_runs/backfill") == "done"
     clean = responses.clean_responses(spark, small_dir)
     cols = ["source_id", "row_pos", "event", "instansi", "kepuasan_terhadap_pemateri", "date"]
-    stored = zone_io.read_zone(spark, f"{out}/clean")
+    stored = zones.read_clean_zone(spark, out)
     assert _rows(stored, cols) == _rows(clean, cols)
-    assert sum(s.rows for s in first.shapes.values()) == clean.count()
+    assert sum(s.n_rows for s in first.shapes.collect()) == clean.count()
     # A rerun on unchanged input leaves the same stored rows.
     zones.ingest(spark, tables, out)
-    assert _rows(zone_io.read_zone(spark, f"{out}/clean"), cols) == _rows(clean, cols)
-    raw = zone_io.read_zone(spark, f"{out}/raw")
-    assert raw.count() == first.raw.count()
+    assert _rows(zones.read_clean_zone(spark, out), cols) == _rows(clean, cols)
+    raw = zone_io.read_zone(spark, out, "raw", zones.RAW_SCHEMA)
+    assert raw.count() == first.raw.count() == zones.raw_rows(SurveyBatch(tables)).count() > 0
 
 
 def test_weekly_run_replaces_only_its_events(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-zones-")
     tables = SurveyTables(spark, small_dir)
     zones.ingest(spark, tables, out)
-    before = {r.event: (r.rows, r.load_timestamp) for r in zones.zone_summary(spark, f"{out}/clean").collect()}
+    before = {r.event: (r.rows, r.load_timestamp) for r in zones.zone_summary(spark, out).collect()}
     r = zones.ingest(spark, tables, out, "2023-03-27 03:00:00")
-    after = {r.event: (r.rows, r.load_timestamp) for r in zones.zone_summary(spark, f"{out}/clean").collect()}
+    after = {r.event: (r.rows, r.load_timestamp) for r in zones.zone_summary(spark, out).collect()}
     touched = {row.event for row in r.clean.select("event").distinct().collect()}
     assert touched
     for ev, v in before.items():
@@ -88,3 +89,33 @@ def test_cleared_sheets_and_forms_without_answers(spark, small_dir):
     zone_io.write_marker(spark, f"{out}/_runs/later", "started")
     with pytest.raises(RuntimeError):
         zones.build_warehouse(spark, out, tables.cabinets)
+
+
+def test_readers_keep_the_old_state_while_a_run_is_unfinished(spark, small_dir):
+    """A weekly run stops after each zone in turn; its restart then takes effect."""
+    import pytest
+
+    out, start = tempfile.mkdtemp(prefix="run-zones-"), "2023-03-27 03:00:00"
+    tables = SurveyTables(spark, small_dir)
+    zones.ingest(spark, tables, out)
+    columns = ["event", "rows", "load_timestamp"]
+    before = _rows(zones.zone_summary(spark, out), columns)
+
+    for last in ("raw", "clean"):
+        def stop(zone):
+            if zone == last:
+                raise InterruptedError(zone)
+
+        with pytest.raises(InterruptedError):
+            zones.ingest(spark, tables, out, start, on_zone_written=stop)
+        assert _rows(zones.zone_summary(spark, out), columns) == before
+        with pytest.raises(RuntimeError):
+            zones.build_warehouse(spark, out, tables.cabinets)
+    after = _rows(zones.resume_ingest(spark, small_dir, out, start), columns)
+    assert [r[:2] for r in after] == [r[:2] for r in before] and after != before
+
+
+def test_stored_columns_are_those_with_values(spark, small_dir):
+    stored = {r.event_table: r for r in zones.clean_zone_export(spark, small_dir).collect()}
+    listed = zones.prune_empty(spark, small_dir).groupBy("event_table").agg({"column_name": "collect_set"}).collect()
+    assert stored and {e: r.n_columns for e, r in stored.items()} == {r[0]: len({*r[1], "date"}) for r in listed}
