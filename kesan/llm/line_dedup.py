@@ -24,7 +24,7 @@ def _piece(start: Column | int, length: Column) -> Column:
 
 
 def _signatures(edits: int, probe: bool) -> Column:
-    """Structs (key, head, tail) of a line of length n.
+    """Structs (key) of a line of length n; (key, head, tail) for a single edit.
 
     Index: its own segments. Probe: for each shorter length down to n - edits,
     and each segment that a line of that length has, the substrings at every
@@ -39,11 +39,12 @@ def _signatures(edits: int, probe: bool) -> Column:
             low, high = (max(-k, less - (edits - k)), min(k, less + (edits - k))) if probe else (0, 0)
             for move in range(low, high + 1):
                 at, size = start + move, end - start
-                # With two segments, what is beside the common one is in one piece.
-                rest, half = (at + size if k == 0 else F.lit(0)), F.floor((length - size) / 2)
-                beside = (_piece(rest, half), _piece(rest + half + less, length - size - half)) if edits == 1 else (F.lit(0), F.lit(0))
-                found.append(F.struct(F.xxhash64(length, F.lit(k), _piece(at, size)).alias("key"),
-                                      F.hash(beside[0]).alias("head"), F.hash(beside[1]).alias("tail")))
+                signature = [F.xxhash64(length, F.lit(k), _piece(at, size)).alias("key")]
+                if edits == 1:
+                    # With two segments, what is beside the common one is in one piece.
+                    rest, half = (at + size if k == 0 else F.lit(0)), F.floor((length - size) / 2)
+                    signature += [F.hash(_piece(rest, half)).alias("head"), F.hash(_piece(rest + half + less, length - size - half)).alias("tail")]
+                found.append(F.struct(*signature))
     return F.array(*found)
 
 
@@ -73,7 +74,8 @@ def near_lines(lines: DataFrame, edits: int = 1) -> DataFrame:
     """
     sized = lines.select("line").distinct().select(F.xxhash64("line").alias("line_id"), F.length("line").alias("n"), "line")
     index = sized.select(F.col("line_id").alias("x"), F.inline(_signatures(edits, False)))
-    probes = sized.select(F.col("line_id").alias("y"), F.inline(_signatures(edits, True))).toDF("y", "key", "head_y", "tail_y")
+    probes = sized.select(F.col("line_id").alias("y"), F.inline(_signatures(edits, True))).withColumnsRenamed(
+        {"head": "head_y", "tail": "tail_y"})
     alike = (F.col("head") == F.col("head_y")) | (F.col("tail") == F.col("tail_y")) if edits == 1 else F.lit(True)
     pairs = materialize(probes.join(index, "key").where((F.col("x") != F.col("y")) & alike).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "line-pairs")
@@ -89,8 +91,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     A line goes if an equal line (edits 0), or one within `edits` edits, comes
     earlier: in a document with a smaller id, or before it in the same document.
     first_doc_id has the first occurrence of the earliest such line. Lines end at
-    line feeds and count from 0; those shorter than `shortest` characters always
-    stay, and so do lines of null or empty texts and of rows without an id. Rows
+    line feeds and count from 0. Those shorter than `shortest` characters go only
+    for equal lines, as a few edits make another word of them. Empty lines always
+    stay, and so do lines of null texts and of rows without an id. Rows
     with the same id are one document; of their lines with one number and text,
     only the first counts. Other columns are ignored.
     """
@@ -98,12 +101,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError("shortest must exceed edits, so that every segment has a character")
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line")).where(
-        F.length("line") >= shortest)
+        F.length("line") > 0)
     line_id = F.xxhash64("line").alias("line_id")
     places = materialize(lines.select("doc_id", "line_no", line_id), "line-places")
     first = materialize(places.groupBy("line_id").agg(
         F.min("doc_id").alias("first_doc_id"), F.min_by("line_no", F.struct("doc_id", "line_no")).alias("first_line_no")), "first-lines")
-    near = near_lines(lines.select(line_id, "line"), edits)
+    near = near_lines(lines.where(F.length("line") >= shortest).select(line_id, "line"), edits)
     near = near.select("a", "b", "distance").unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
     earlier = near.join(first.withColumnRenamed("line_id", "b"), "b").groupBy(F.col("a").alias("line_id")).agg(
         F.min(F.struct("first_doc_id", "first_line_no", "distance")).alias("other"))

@@ -52,5 +52,5 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that an earlier line repeats, exactly or with one edit."""
-    return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+    """Lines that an earlier line repeats, exactly or with up to three edits."""
+    return line_dedup.repeated_lines(_table(spark, folder, "documents"), edits=3)

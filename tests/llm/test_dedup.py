@@ -9,6 +9,7 @@ import pytest
 from kesan.llm.exact_dedup import BASES, HASH_CHUNK, MODULI, combine, equal_texts, fingerprint
 from kesan.llm.jaccard_join import similar_sets
 from kesan.llm.line_dedup import repeated_lines, without_lines
+from kesan.llm.queries import repeated_document_lines
 
 SCHEMA = "doc_id long, text string, line string, size int"
 
@@ -125,7 +126,7 @@ def distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
+@pytest.mark.parametrize("edits", [1, 2, 3])
 def test_repeated_lines_equal_brute_force(spark, edits):
     rng = random.Random(3)
     bases = ["".join(rng.choices("abc ", k=rng.randrange(16, 30))) for _ in range(8)]
@@ -137,9 +138,17 @@ def test_repeated_lines_equal_brute_force(spark, edits):
         return line
 
     rows = [(k, "\n".join(changed(rng.choice(bases)) for _ in range(6)) + "\n\nshort") for k in range(25)] + [(90, None), (91, "")]
-    lines = [(doc, n, x) for doc, t in rows for n, x in enumerate((t or "").split("\n")) if len(x) >= 16]
-    want = {(d, n) for d, n, x in lines if any((e, m) < (d, n) and distance(x, y) <= edits for e, m, y in lines)}
+    lines = [(doc, n, x) for doc, t in rows for n, x in enumerate((t or "").split("\n")) if x]
+    want = {(d, n) for d, n, x in lines if any(
+        (e, m) < (d, n) and (x == y or min(len(x), len(y)) >= 16 and distance(x, y) <= edits) for e, m, y in lines)}
     gone = repeated_lines(table(spark, [*rows, (None, rows[0][1])]), edits=edits)
     assert {(r.doc_id, r.line_no) for r in gone.collect()} == want
     kept = {r.doc_id: r.text for r in without_lines(table(spark, rows), gone).collect()}
     assert kept == {doc: None if t is None else "\n".join(x for n, x in enumerate(t.split("\n")) if (doc, n) not in want) for doc, t in rows}
+
+
+def test_repeated_lines_of_documents(spark, tmp_path):
+    long = "a line that is long enough to be compared by its edits"
+    table(spark, [(1, f"{long}\nshort\n"), (2, f"short\n\n{long.replace('long', 'lean')}"), (3, "shore")]).write.parquet(f"{tmp_path}/documents.parquet")
+    gone = repeated_document_lines(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.line_no, r.first_doc_id, r.edits) for r in gone) == [(2, 0, 1, 0), (2, 2, 1, 3)]
