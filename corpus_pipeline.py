@@ -18,6 +18,21 @@ from kesan.llm.segmentation import sample_segmentations
 from kesan.session import materialize
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of each row's own in `__row`, stored so that every read gives the same.
+
+    Ids can be null or repeated; what is decided for a row must reach that row alone.
+    """
+    return materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group in (__row, group), the row with the smallest id; rows without an id come last."""
+    first = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"].alias("__row"))
+    return rows.join(first, "__row", "left_semi")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. It learns from all labelled documents."""
     weights = fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -26,20 +41,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest id."""
-    gone = equal_texts(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    groups = equal_texts(rows, id_col="__row").select(F.col("doc_id").alias("__row"), F.col("keep_id").alias("group"))
+    return _first_of_each(rows, groups).select(*docs.columns)
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that similar shingles connect, the one with the smallest id."""
-    gone = similar_sets(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    groups = similar_sets(rows, id_col="__row").select(F.col("doc_id").alias("__row"), F.col("component_id").alias("group"))
+    return _first_of_each(rows, groups).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; those it doesn't take go."""
-    copies = mix(docs).where("taken > 0").select("doc_id", F.expr("int(taken div size)").alias("__copies"))
-    return (docs.join(copies, "doc_id").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+    rows = _numbered(docs)
+    copies = mix(rows, id_col="__row", draw_col="doc_id").where("taken > 0").select(
+        F.col("doc_id").alias("__row"), F.expr("int(taken div size)").alias("__copies"))
+    return (rows.join(copies, "__row").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
             .select(*docs.columns))
 
 

@@ -112,18 +112,19 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
         F.col("level") * F.col("w"), F.col("limit").cast("double"))).alias("target"))
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+        draw_col: str | None = None) -> DataFrame:
     """One row for each document: doc_id, source, size, source_size, target, taken.
 
     size counts a text's words; taken is size times the copies that the mix
-    takes. Draws depend on ids and texts alone, so reruns agree. Texts without
-    words have size 0 and take nothing. Rows without a source form a source of
+    takes. Draws depend on ids and texts alone, so reruns agree; with draw_col, that
+    column's values take the place of the ids in this. Texts without words have size 0 and take nothing. Rows without a source form a source of
     their own, the last one. Rows without an id and repeated rows are documents
     like others. An empty table gives an empty result.
     """
     sized = materialize(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"),
-        F.xxhash64(id_col, text_col).alias("order")), "sizes")
+        F.xxhash64(draw_col or id_col, text_col).alias("order")), "sizes")
     aims = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     aims = materialize(aims.withColumn("share", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))), "targets")
     aims = aims.withColumn("whole", F.floor(F.col("share") + _CLOSE)).withColumn(
