@@ -11,7 +11,7 @@ uses exact cosines in double precision.
 
 Equal vectors make one node of the graph, so large groups of copies cost nothing
 and don't crowd out other neighbours. A vector with very many neighbours has
-them dealt into parts; none is dropped.
+them dealt into parts, and every two parts are compared.
 """
 
 from __future__ import annotations
@@ -101,6 +101,14 @@ def _parts(rows: DataFrame, key: str, size: int) -> DataFrame:
             .agg(*[F.collect_list(c).alias(f"{c}s") for c in ("id", "unit", "floor")]).drop("part"))
 
 
+def met_within(rows: DataFrame, key: str, size: int, best: int) -> DataFrame:
+    """(src, dst, near): for each row (id, unit, floor), the `best` most similar ones in each part of its key's rows."""
+    parts = _parts(rows, key, size)
+    others = parts.select(key, F.col("ids").alias("d"), F.col("units").alias("e"))
+    return parts.join(others, key).select("ids", "units", "floors", "d", "e").mapInArrow(
+        functools.partial(_compared, best=best, names=("src", "dst")), "src long, dst long, near float")
+
+
 def _floors(graph: DataFrame, key: str, size: int) -> DataFrame:
     """The least similarity that each full list of `size` entries still has; -2 for shorter lists."""
     return graph.groupBy(F.col(key).alias("id")).agg(
@@ -118,21 +126,18 @@ def neighbour_graph(vectors: DataFrame, settings: Settings = Settings()) -> tupl
 
     vectors: distinct finite non-zero vectors (id, vector).
     """
-    bits = max(1, int(np.ceil(np.log2(max(2, vectors.count() / settings.cell_rows)))))
+    # A table that fits one cell is compared whole.
+    bits = int(np.ceil(np.log2(max(1, vectors.count() / settings.cell_rows))))
     prepared = materialize(vectors.select("id", "vector").mapInArrow(
         functools.partial(_prepared, settings=settings, bits=bits), "id long, unit binary, cells array<long>"), "units")
     units = prepared.select("id", "unit")
 
-    def within(rows: DataFrame, key: str, size: int, best: int) -> DataFrame:
-        return _parts(rows, key, size).select("ids", "units", "floors", "ids", "units").toDF("a", "b", "c", "d", "e").mapInArrow(
-            functools.partial(_compared, best=best, names=("src", "dst")), "src long, dst long, near float")
-
-    started = within(prepared.select("id", "unit", F.lit(-2.0).cast("float").alias("floor"), F.explode("cells").alias("cell")),
-                     "cell", 2 * settings.cell_rows, settings.degree // 2)
+    started = met_within(prepared.select("id", "unit", F.lit(-2.0).cast("float").alias("floor"), F.explode("cells").alias("cell")),
+                         "cell", 2 * settings.cell_rows, settings.degree // 2)
     graph = materialize(_best(started.withColumn("old", F.lit(0)), settings.degree), "graph")
     while True:
         members = units.join(_floors(graph, "src", settings.degree), "id")
-        met = within(_hubs(graph).join(members, "id"), "hub", settings.part, 6)
+        met = met_within(_hubs(graph).join(members, "id"), "hub", settings.part, 6)
         graph = materialize(_best(graph.withColumn("old", F.lit(1)).unionByName(met.withColumn("old", F.lit(0))), settings.degree), "graph")
         changed, entries = graph.agg(F.count_if(F.col("old") == 0), F.count(F.lit(1))).first()
         if changed <= settings.settled * entries:

@@ -117,3 +117,16 @@ def test_nearest_neighbours_against_brute_force(spark):
     few = neighbours.nearest(table.where("vec_id in (0, 1, 2)")).collect()
     assert len(few) == 2
     assert neighbours.nearest(table.limit(0)).collect() == []
+
+
+def test_all_neighbours_of_a_vector_meet(spark):
+    points = np.random.default_rng(7).standard_normal((12, 4))
+    units = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float16)
+    rows = spark.createDataFrame([(1, k, bytearray(v.tobytes()), -2.0) for k, v in enumerate(units)], "hub long, id long, unit binary, floor float")
+    met = {(r.src, r.dst) for r in neighbours.met_within(rows, "hub", 3, 12).collect()}
+    assert met == {(a, b) for a in range(12) for b in range(12) if a != b}
+
+
+def test_opposite_vectors_find_each_other(spark):
+    table = spark.createDataFrame([(0, [1.0, 2.0]), (50, [-1.0, -2.0])], "vec_id long, embedding array<float>")
+    assert sorted((r.query_id, r.vec_id, round(r.score, 6)) for r in neighbours.nearest(table).collect()) == [(0, 50, -1.0), (50, 0, -1.0)]
