@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kesan.llm import exact_dedup, jaccard_join, line_dedup, mixing, neighbours, personal_data, quality, segmentation, sharding
+from kesan.llm import (
+    alignment, exact_dedup, jaccard_join, line_dedup, mixing, neighbours, personal_data, quality, segmentation, sharding, vector_codes,
+    word_languages,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +57,18 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that an earlier line repeats, exactly or with up to three edits."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents"), edits=3)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens in a byte-level and a piece vocabulary cover each other."""
+    return alignment.alignment_report(_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's eight-part code and the error that it makes."""
+    return vector_codes.compress(_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from the documents that are not held out."""
+    return word_languages.document_languages(_table(spark, folder, "documents"))
