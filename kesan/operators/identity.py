@@ -46,6 +46,26 @@ def components(edges: DataFrame) -> DataFrame:
             return labels.select("node", F.col("label").alias("component"))
 
 
+def linked_to(rows: DataFrame, id_cols: tuple[str, str], key_cols: tuple[str, ...], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose group, by shared keys, holds a listed key; and all keys of these groups.
+
+    listed: (key). Starts at the listed keys and follows rows that hold two keys, so the
+    work beyond one scan of `rows` grows with the groups found, not with all groups.
+    """
+    keys = F.array_compact(F.array(*key_cols))
+    pairs = materialize(rows.where(F.size(keys) > 1).select(F.explode(keys).alias("key"), keys.alias("keys")).distinct(), "key-pairs")
+    found = materialize(listed.select("key").distinct(), "linked-keys")
+    size = found.count()
+    while True:
+        more = pairs.join(found, "key", "left_semi").select(F.explode("keys").alias("key"))
+        found = materialize(found.unionByName(more).distinct(), "linked-keys")
+        before, size = size, found.count()
+        if size == before:
+            break
+    hit = rows.select(*id_cols, F.explode(keys).alias("key")).join(found, "key", "left_semi")
+    return hit.select(*id_cols).distinct(), found
+
+
 def link_responses(rows: DataFrame, id_cols: tuple[str, str], key_cols: tuple[str, ...]) -> DataFrame:
     """Group rows that share any key, transitively.
 

@@ -45,11 +45,13 @@ class SurveyBatch:
 
     window_start: the run's logical start for a weekly run, or None for a
     backfill of every eligible sheet. as_of: the load time stamped on rows.
+    left_out: (source_id, row_pos) of responses that the run must not contain.
     """
 
     def __init__(self, tables: SurveyTables, window_start: str | datetime | None = None,
-                 as_of: str | datetime = config.DEFAULT_AS_OF):
+                 as_of: str | datetime = config.DEFAULT_AS_OF, left_out: DataFrame | None = None):
         self.tables = tables
+        self.left_out = left_out
         self.window_start = window_start
         self.as_of = as_of
 
@@ -74,7 +76,10 @@ class SurveyBatch:
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return current_sheet_snapshot(self.rows)
+        rows = current_sheet_snapshot(self.rows)
+        if self.left_out is None:
+            return rows
+        return rows.join(self.left_out.withColumnRenamed("source_id", "sheet_id"), ["sheet_id", "row_pos"], "left_anti")
 
     @cached_property
     def aliases(self) -> DataFrame:

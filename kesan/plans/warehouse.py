@@ -2,7 +2,7 @@
 
 `warehouse()` builds the ten objects lazily over a backfill of every eligible
 sheet; the functions below store one object each and return what is stored.
-`build_event_warehouse` in `plans.zones` builds all from a stored clean zone.
+`build_event_warehouse` in `plans.warehouse_store` builds all from a stored clean zone.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from kesan import config
 from kesan.functions.derive import group_event_name, surrogate_key
 from kesan.operators.warehouse import Warehouse
 from kesan.plans.responses import batch
-from kesan.plans.zones import store_object
+from kesan.plans.warehouse_store import store_object
 from kesan.session import materialize, work_dir
 
 

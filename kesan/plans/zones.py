@@ -1,10 +1,11 @@
-"""Ingest runs that store the raw and clean zones, and the warehouse build.
+"""Ingest runs that store the raw and clean zones.
 
     out/raw/        unmasked sheet rows, by run, event and date
     out/clean/      clean rows, by run, event and date, without an event's empty columns
     out/_published/ which run holds each event
     out/_runs/      run states: 'started', then 'done' once both zones are published
-    out/warehouse/  history tables, dimensions, fact
+    out/_erased/    digests of the keys of people that runs leave out
+    out/warehouse/  history tables, dimensions, fact (see plans.warehouse_store)
 
 A run key names each run: 'backfill' for a full ingest, or the window start
 of a weekly run. Rerunning a run recomputes its batch from the inputs and
@@ -27,8 +28,7 @@ from kesan.functions.derive import parse_timestamp
 from kesan.functions.text import sanitize_name
 from kesan.operators import layout
 from kesan.operators.cleanse import CLEAN_COLUMNS
-from kesan.operators import warehouse as wh
-from kesan.operators.warehouse import Warehouse
+from kesan.plans import people
 from kesan.plans.batch import SurveyBatch
 from kesan.session import materialize, work_dir
 from kesan.sources import zones
@@ -111,6 +111,7 @@ def write_clean_zone(clean: DataFrame, shapes: DataFrame, out_root: str, run: st
 class IngestResult:
     run_key: str
     ran: bool
+    batch: SurveyBatch
     clean: DataFrame | None = None
     raw: DataFrame | None = None
     shapes: DataFrame | None = None
@@ -120,6 +121,30 @@ def run_key(window_start: str | datetime | None) -> str:
     return "backfill" if window_start is None else utc(window_start).strftime("%Y%m%dT%H%M%SZ")
 
 
+def store_batch(b: SurveyBatch, out_root: str, key: str, loaded: DataFrame | None = None,
+                report: Callable[[str], None] = lambda zone: None) -> IngestResult:
+    """Store a batch's rows in both zones and publish its events.
+
+    loaded: (event_table, loaded), the load time that each event's rows keep; without
+    it they get the batch's.
+    """
+    events = loaded if loaded is not None else b.sheets.select("event_table", F.lit(utc(b.as_of)).alias("loaded")).distinct()
+
+    def stamped(rows: DataFrame) -> DataFrame:
+        return rows if loaded is None else rows.join(events, "event_table").withColumn("load_timestamp", F.col("loaded")).select(*rows.columns)
+
+    run = f"{key}-{uuid4().hex[:12]}"
+    zones.write_zone(stamped(raw_rows(b)), out_root, "raw", run)
+    report("raw")
+    clean = materialize(stamped(b.clean_with_table), "clean-stage")
+    shapes = materialize(clean_shapes(clean), "clean-shapes")
+    write_clean_zone(clean, shapes, out_root, run)
+    report("clean")
+    # All events of the batch, also those that have no rows any more.
+    zones.publish(events, out_root, run)
+    return IngestResult(key, True, b, clean, None, shapes)
+
+
 def ingest(
     spark: SparkSession,
     tables: SurveyTables,
@@ -132,33 +157,28 @@ def ingest(
 
     window_start None ingests every eligible sheet; otherwise only sheets
     changed in [window_start, window_start + 7 days], stamped with the
-    window end as load time. With no sheet, nothing is read or written.
+    window end as load time. With no sheet, no rows are read or written; if an
+    earlier attempt of the run stopped midway, it counts as done, as nothing
+    of it was published. People on the store's list of erased keys are left out.
     `on_zone_written(zone)` is called after each zone's rows are stored, before
     they are published (progress reporting).
     """
     if as_of is None:
         as_of = config.DEFAULT_AS_OF if window_start is None else window_bounds(window_start)[1]
-    b = SurveyBatch(tables, window_start, as_of)
     key = run_key(window_start)
     marker = f"{out_root}/_runs/{key}"
+    b = SurveyBatch(tables, window_start, as_of)
     ran, _ = skip_empty_batch(b.discovered)
     if not ran:
-        return IngestResult(key, False)
+        if zones.marker_state(spark, marker) == "started":
+            zones.write_marker(spark, marker, "done", run=key)
+        return IngestResult(key, False, b)
     zones.write_marker(spark, marker, "started", run=key, as_of=utc(as_of).isoformat())
-
-    run = f"{key}-{uuid4().hex[:12]}"
-    report = on_zone_written or (lambda zone: None)
-    zones.write_zone(raw_rows(b), out_root, "raw", run)
-    report("raw")
-    clean = materialize(b.clean_with_table, "clean-stage")
-    shapes = materialize(clean_shapes(clean), "clean-shapes")
-    write_clean_zone(clean, shapes, out_root, run)
-    report("clean")
-    # All events of the batch, also those that have no rows any more.
-    zones.publish(b.sheets, out_root, run)
+    b = SurveyBatch(tables, window_start, as_of, people.erased_responses(tables, out_root))
+    r = store_batch(b, out_root, key, report=on_zone_written or (lambda zone: None))
     zones.write_marker(spark, marker, "done", run=key)
-    raw = zones.read_zone(spark, out_root, "raw", RAW_SCHEMA).join(b.sheets.select("event_table").distinct(), "event_table", "left_semi")
-    return IngestResult(key, True, clean, raw, shapes)
+    r.raw = zones.read_zone(spark, out_root, "raw", RAW_SCHEMA).join(b.sheets.select("event_table").distinct(), "event_table", "left_semi")
+    return r
 
 
 def _empty_like(spark: SparkSession, columns: list[str], schema_of: DataFrame) -> DataFrame:
@@ -230,72 +250,9 @@ def resume_ingest(spark: SparkSession, root: str, out_root: str,
     return zone_summary(spark, out_root)
 
 
-# ---------------------------------------------------------------- warehouse build
-
-
-def read_clean_zone(spark: SparkSession, out_root: str) -> DataFrame:
-    """Every stored clean row, with the core columns (absent ones null)."""
-    return zones.read_zone(spark, out_root, "clean", STORED_SCHEMA).select(*CORE_COLUMNS)
-
-
-# Stored by month, with the column that gives it; and dimensions with the history they come from.
-BY_MONTH = {
-    "dim_events_history": ("events_history", "insert_date"),
-    "dim_instances_history": ("instances_history", "insert_date"),
-    "dim_degree_programs_history": ("degree_programs_history", "insert_date"),
-    "dim_professions_history": ("professions_history", "insert_date"),
-    "fact_rates_by_responses": ("fact", "timestamp"),
-}
-DIMENSIONS = {
-    "dim_events": lambda h: wh.dim_events(h),
-    "dim_instances": lambda h: wh.latest_member(h, "instance_name"),
-    "dim_degree_programs": lambda h: wh.latest_member(h, "degree_program_name"),
-    "dim_professions": lambda h: wh.latest_member(h, "profession_name"),
-}
-VIEW = "view_fact_rates_by_responses"
-
-
-def store_object(w: Warehouse, folder: str, name: str, view_name: str = VIEW) -> DataFrame:
-    """Store a warehouse object and what it depends on, each replaced whole; returns the stored table.
-
-    Histories and the fact are partitioned by month, dimensions are plain tables,
-    and the view is published by name over the stored tables.
-    """
-    if name == VIEW:
-        tables = [store_object(w, folder, x) for x in ("fact_rates_by_responses", *DIMENSIONS)]
-        wh.reporting_view(*tables).createOrReplaceTempView(view_name)
-        return tables[0].sparkSession.table(view_name)
-    if name in BY_MONTH:
-        attribute, day = BY_MONTH[name]
-        rows = getattr(w, attribute)
-        stored = rows.withColumn("month", F.trunc(F.col(day).cast("date"), "month"))
-        write = stored.hint("rebalance", "month").write.partitionBy("month")
-    else:
-        stored = rows = DIMENSIONS[name](store_object(w, folder, f"{name}_history"))
-        write = stored.write
-    write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{folder}/{name}")
-    # The schema is given, as a table without rows has no file to show it.
-    return rows.sparkSession.read.schema(stored.schema).parquet(f"{folder}/{name}").select(*rows.columns)
-
-
-def build_warehouse(spark: SparkSession, out_root: str, cabinets: DataFrame, view_name: str = VIEW) -> DataFrame:
-    """Rebuild all warehouse objects from the whole stored clean zone; returns the view.
-
-    Runs only when an ingest run has finished and none is unfinished.
-    """
-    states = [zones.marker_state(spark, f"{out_root}/_runs/{r}") for r in zones.list_tables(spark, f"{out_root}/_runs")]
-    if "done" not in states or set(states) != {"done"}:
-        raise RuntimeError("no finished ingest run, or one is unfinished: the warehouse waits for the done marker")
-    return store_object(Warehouse(read_clean_zone(spark, out_root), cabinets), f"{out_root}/warehouse", VIEW, view_name)
-
-
-def build_event_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Ingest every eligible sheet, then rebuild the warehouse from the
-    stored clean zone; returns the reporting view."""
-    out = out_root or work_dir(spark, "zones")
-    tables = SurveyTables(spark, root)
-    ingest(spark, tables, out, None)
-    return build_warehouse(spark, out, tables.cabinets)
+def read_clean_zone(spark: SparkSession, out_root: str, version: str | None = None) -> DataFrame:
+    """Every stored clean row, with event_table and the core columns (absent ones null)."""
+    return zones.read_zone(spark, out_root, "clean", STORED_SCHEMA, version).select("event_table", *CORE_COLUMNS)
 
 
 def copy_table_sample(spark: SparkSession, root: str, table: str = "cabinets", n: int = 10,

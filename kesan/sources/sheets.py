@@ -27,6 +27,12 @@ def latest_fetch(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sheet_id").agg(F.max("fetched_at").alias("fetched_at"))
 
 
+def first_fetch_rows(rows: DataFrame) -> DataFrame:
+    """The rows of each sheet's first fetch, as the sheets were then."""
+    first = rows.groupBy("sheet_id").agg(F.min("fetched_at").alias("fetched_at"))
+    return rows.join(first, ["sheet_id", "fetched_at"], "left_semi").select(*rows.columns)
+
+
 def current_sheet_snapshot(rows: DataFrame) -> DataFrame:
     """Rows of each sheet's latest fetch, one per (sheet_id, row_pos).
 

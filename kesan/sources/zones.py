@@ -51,39 +51,65 @@ def write_zone(rows: DataFrame, root: str, zone: str, run: str) -> None:
      .partitionBy("event_table", "date").parquet(f"{root}/{zone}/run={run}"))
 
 
-def published(spark: SparkSession, root: str) -> DataFrame:
-    """(event_table, run) of every event, from the newest complete version."""
-    folder = f"{root}/_published"
-    done = [v for v in list_tables(spark, folder) if path_exists(spark, f"{folder}/{v}/_SUCCESS")]
-    schema = "event_table string, run string"
-    return spark.read.schema(schema).parquet(f"{folder}/{done[-1]}") if done else spark.createDataFrame([], schema)
+def complete_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of a list's versions that were written to their end, oldest first."""
+    return [v for v in list_tables(spark, folder) if path_exists(spark, f"{folder}/{v}/_SUCCESS")]
+
+
+def read_version(spark: SparkSession, folder: str, schema: str, version: str | None = None) -> DataFrame:
+    """A version of a list, by default the newest complete one; without any, no rows."""
+    done = complete_versions(spark, folder)
+    version = version or (done[-1] if done else None)
+    return spark.read.schema(schema).parquet(f"{folder}/{version}") if version else spark.createDataFrame([], schema)
+
+
+def add_version(rows: DataFrame, folder: str) -> None:
+    """Add a version to a list. Of two that are added at once, the later one fails and can be tried again."""
+    versions = list_tables(rows.sparkSession, folder)
+    rows.coalesce(1).write.parquet(f"{folder}/{int(versions[-1]) + 1 if versions else 1:010d}")
+
+
+PUBLISHED = "event_table string, run string, loaded timestamp"
+
+
+def published(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """(event_table, run, loaded) of every event: which run holds it, and the load time of its rows."""
+    return read_version(spark, f"{root}/_published", PUBLISHED, version)
 
 
 def publish(events: DataFrame, root: str, run: str) -> None:
-    """Let readers take these events from `run`, and all others from where they were.
+    """Let readers take these events (event_table, loaded) from `run`, and all others from where they were."""
+    others = published(events.sparkSession, root).join(events, "event_table", "left_anti")
+    add_version(others.unionByName(events.select("event_table", F.lit(run).alias("run"), "loaded")), f"{root}/_published")
+
+
+def unused_runs(spark: SparkSession, root: str, kept_versions: int = 2) -> list[str]:
+    """Folders of runs that none of the newest `kept_versions` lists names.
 
-    Of two runs that publish at once, the later one fails and can be restarted.
+    No reader that started with one of these lists needs them. Nothing is deleted
+    here: that is left to whoever looks after the store. Don't ask while a run writes.
     """
-    spark = events.sparkSession
-    versions = list_tables(spark, f"{root}/_published")
-    events = events.select("event_table").distinct()
-    others = published(spark, root).join(events, "event_table", "left_anti")
-    (others.unionByName(events.withColumn("run", F.lit(run))).coalesce(1)
-     .write.parquet(f"{root}/_published/{int(versions[-1]) + 1 if versions else 1:010d}"))
+    lists = complete_versions(spark, f"{root}/_published")[-kept_versions:]
+    used = {f"run={r['run']}" for v in lists for r in published(spark, root, v).select("run").distinct().collect()}
+    return [f"{root}/{zone}/{run}" for zone in ("raw", "clean") for run in list_tables(spark, f"{root}/{zone}") if run not in used]
 
 
-def read_zone(spark: SparkSession, root: str, zone: str, schema: str) -> DataFrame:
+def read_zone(spark: SparkSession, root: str, zone: str, schema: str, version: str | None = None) -> DataFrame:
     """All published rows of a zone as one relation. Columns that an event doesn't store are null.
 
     schema: the columns, without event_table and date, which come from the folders.
+    version: of the published list, by default the newest. Only the folders of runs that the list names are opened, however many there are.
     """
     full = f"{schema}, run string, event_table string, date date"
-    if not path_exists(spark, f"{root}/{zone}"):
+    current = published(spark, root, version)
+    used = {f"run={r['run']}" for r in current.select("run").distinct().collect()}
+    folders = [f"{root}/{zone}/{run}" for run in list_tables(spark, f"{root}/{zone}") if run in used]
+    if not folders:
         return spark.createDataFrame([], full).drop("run")
-    rows = spark.read.schema(full).parquet(f"{root}/{zone}")
+    rows = spark.read.schema(full).option("basePath", f"{root}/{zone}").parquet(*folders)
     # An empty name has the folder of missing values.
     rows = rows.withColumn("event_table", F.coalesce("event_table", F.lit("")))
-    return rows.join(published(spark, root), ["run", "event_table"], "left_semi").drop("run")
+    return rows.join(current, ["run", "event_table"], "left_semi").drop("run")
 
 
 def write_marker(spark: SparkSession, path: str, state: str, **fields) -> None:

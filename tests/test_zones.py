@@ -2,7 +2,7 @@
 
 import tempfile
 
-from kesan.plans import responses, zones
+from kesan.plans import responses, warehouse_store, zones
 from kesan.plans.batch import SurveyBatch
 from kesan.sources import zones as zone_io
 from kesan.sources.tables import SurveyTables
@@ -57,7 +57,7 @@ def test_warehouse_waits_for_done_marker(spark, small_dir):
 
     out = tempfile.mkdtemp(prefix="run-zones-")
     with pytest.raises(RuntimeError):
-        zones.build_warehouse(spark, out, SurveyTables(spark, small_dir).cabinets)
+        warehouse_store.build_warehouse(spark, out, SurveyTables(spark, small_dir).cabinets)
 
 
 def test_stored_view_equals_in_memory_view(spark, small_dir):
@@ -66,7 +66,7 @@ def test_stored_view_equals_in_memory_view(spark, small_dir):
     out = tempfile.mkdtemp(prefix="run-zones-")
     tables = SurveyTables(spark, small_dir)
     zones.ingest(spark, tables, out)
-    stored = zones.build_warehouse(spark, out, tables.cabinets)
+    stored = warehouse_store.build_warehouse(spark, out, tables.cabinets)
     direct = warehouse.view_fact_rates_by_responses(spark, small_dir)
     cols = [c for c in direct.columns]
     assert _rows(stored, cols) == _rows(direct, cols)
@@ -84,11 +84,11 @@ def test_cleared_sheets_and_forms_without_answers(spark, small_dir):
     cleared = tables.replace(sheet_rows=tables.rows.withColumn("cells", F.array().cast("array<string>")))
     zones.ingest(spark, cleared, out)
     assert zones.read_clean_zone(spark, out).count() == 0
-    assert zones.build_warehouse(spark, out, tables.cabinets).count() == 0
+    assert warehouse_store.build_warehouse(spark, out, tables.cabinets).count() == 0
     assert zones.ingest(spark, cleared, fresh).clean.count() == 0
     zone_io.write_marker(spark, f"{out}/_runs/later", "started")
     with pytest.raises(RuntimeError):
-        zones.build_warehouse(spark, out, tables.cabinets)
+        warehouse_store.build_warehouse(spark, out, tables.cabinets)
 
 
 def test_readers_keep_the_old_state_while_a_run_is_unfinished(spark, small_dir):
@@ -110,7 +110,7 @@ def test_readers_keep_the_old_state_while_a_run_is_unfinished(spark, small_dir):
             zones.ingest(spark, tables, out, start, on_zone_written=stop)
         assert _rows(zones.zone_summary(spark, out), columns) == before
         with pytest.raises(RuntimeError):
-            zones.build_warehouse(spark, out, tables.cabinets)
+            warehouse_store.build_warehouse(spark, out, tables.cabinets)
     after = _rows(zones.resume_ingest(spark, small_dir, out, start), columns)
     assert [r[:2] for r in after] == [r[:2] for r in before] and after != before
 
