@@ -19,6 +19,7 @@ import hashlib
 import json
 import math
 import os
+import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,15 +29,17 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kesan.session import materialize
 
 #: Texts are handled in blocks of about this many characters; a longer one makes its own.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
 #: Id pairs counted at once in a task, before they are handed over.
 PAIRS_AT_ONCE = 1 << 20
 #: Most id pairs that are sent to the workers at once. More pairs take several passes.
@@ -224,42 +227,40 @@ def _decimals(marks: str) -> np.ndarray:
     return np.array([f"{k}{m}" for k in range(1 << 17) for m in marks], object)
 
 
-def _blocks(texts: list[str]) -> Iterator[slice]:
+def _blocks(lengths: list[int]) -> Iterator[slice]:
     first = size = 0
-    for k, text in enumerate(texts):
-        if k > first and size + len(text) > BLOCK_CHARS:
+    for k, length in enumerate(lengths):
+        if k > first and size + length > BLOCK_CHARS:
             yield slice(first, k)
             first, size = k, 0
-        size += len(text)
-    if texts:
-        yield slice(first, len(texts))
+        size += length
+    if lengths:
+        yield slice(first, len(lengths))
 
 
-#: A stored block: what is known of each text, then what its links are summed from.
-_TEXTS = "n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, n_best array<long>, count_sum array<long>, groups array<string>"
-_LINKS = "texts_from array<int>, words array<int>, links_from array<int>, link array<int>, pair array<long>, pair_count array<long>"
+#: A stored block: what is known of each text, and what its links are summed from. The
+#: latter is packed, as only the workers look into it.
+_TEXTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
+_BLOCK = ", ".join(f"{c} array<{'string' if c == 'groups' else 'long'}>" for c in _TEXTS) + ", links binary"
 
 
-def _names(schema: str) -> list[str]:
-    return [x.split()[0] for x in schema.split(", ")]
-
-
-def _row(values: list[pa.Array], names: list[str]) -> pa.RecordBatch:
+def _row(lists: dict[str, pa.Array], links: bytes, **more: pa.Array) -> pa.RecordBatch:
     """One row with these arrays as its values."""
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in values], names=names)
+    one = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+    return pa.RecordBatch.from_pydict({k: one(x) for k, x in lists.items()} | {"links": pa.array([links], pa.binary())} | {k: one(x) for k, x in more.items()})
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], files, checksum: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [x or "" for x in batch.column(1).to_pylist()]
-        for part in _blocks(texts):
-            block = Block(texts[part], *_tokenizers(files.value))
+        for part in _blocks(pc.utf8_length(batch.column(1)).fill_null(0).to_pylist()):
+            block = Block([x or "" for x in batch.column(1)[part].to_pylist()], *_tokenizers(files.value))
             link, pairs, pair_count = block.pairs()
             groups = [hashlib.sha256(x.encode()).hexdigest() if x and checksum else x for x in block.written()]
             none = np.zeros(len(groups), np.int64)
-            yield _row([batch.column(0)[part], *map(pa.array, [*block.sizes(), none, none]), pa.array(groups, pa.string()),
-                        *(pa.array(x.astype(np.int32)) for x in (block.texts_from, block.words, block.links_from, link)),
-                        pa.array(pairs), pa.array(pair_count)], ["id", *_names(_TEXTS), *_names(_LINKS)])
+            links = [x.astype(np.int32) for x in (block.texts_from, block.words, block.links_from, link)]
+            texts = [*map(pa.array, [*block.sizes(), none, none]), pa.array(groups, pa.string())]
+            yield _row({"id": batch.column(0)[part], **dict(zip(_TEXTS, texts))}, zstandard.compress(pickle.dumps((pairs, *links)), 1),
+                       pair=pa.array(pairs), pair_count=pa.array(pair_count))
 
 
 def _weighed(batches: Iterator[pa.RecordBatch], pairs) -> Iterator[pa.RecordBatch]:
@@ -267,15 +268,15 @@ def _weighed(batches: Iterator[pa.RecordBatch], pairs) -> Iterator[pa.RecordBatc
     keys, counts, best = pairs.value
     for batch in batches:
         for k in range(batch.num_rows):
-            row = {name: column[k].values for name, column in zip(batch.schema.names, batch.columns)}
-            value = {name: row[name].to_numpy() for name in _names(_LINKS)}
-            at = np.searchsorted(keys, value["pair"])
-            found = keys[at] == value["pair"]
+            row = {name: batch.column(name)[k].values for name in ("id", *_TEXTS)}
+            packed = batch.column("links")[k].as_py()
+            own, texts_from, words, links_from, link = pickle.loads(zstandard.decompress(packed))
+            at = np.searchsorted(keys, own)
+            found = keys[at] == own
             for name, share in (("n_best", found & best[at]), ("count_sum", np.where(found, counts[at], 0))):
-                total = np.concatenate([[0], np.cumsum(share.astype(np.int64)[value["link"]])])
-                per_word = np.diff(total[value["links_from"]])
-                row[name] = pa.array(row[name].to_numpy() + _per_text(per_word, value["words"], value["texts_from"]))
-            yield _row(list(row.values()), batch.schema.names)
+                per_word = np.diff(np.concatenate([[0], np.cumsum(share.astype(np.int64)[link])])[links_from])
+                row[name] = pa.array(row[name].to_numpy() + _per_text(per_word, words, texts_from))
+            yield _row(row, packed)
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
@@ -311,8 +312,9 @@ def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", check
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     blocks = materialize(rows.mapInArrow(
         functools.partial(_aligned, files=files, checksum=checksum),
-        f"id array<{rows.schema['id'].dataType.simpleString()}>, {_TEXTS}, {_LINKS}"), "aligned")
+        f"id array<{rows.schema['id'].dataType.simpleString()}>, {_BLOCK}, pair array<long>, pair_count array<long>"), "aligned")
     pairs = materialize(pair_counts(blocks), "pair-counts")
+    blocks = blocks.drop("pair", "pair_count")
     shares = max(1, math.ceil(pairs.count() / most_pairs))
     for k in range(shares):
         key, n, best = (c.to_numpy() for c in pairs.where(F.pmod(F.xxhash64("key"), F.lit(shares)) == k).toArrow().columns)
@@ -320,7 +322,7 @@ def align(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", check
         # A last key that no pair has ends every search.
         shared = context.broadcast((np.append(key[order], np.iinfo(np.int64).max), np.append(n[order], 0), np.append(best[order], False)))
         blocks = (materialize(blocks, "aligned") if k else blocks).mapInArrow(functools.partial(_weighed, pairs=shared), blocks.schema)
-    return blocks.select(F.inline(F.arrays_zip("id", *_names(_TEXTS)))).withColumnRenamed("id", id_col)
+    return blocks.select(F.inline(F.arrays_zip("id", *_TEXTS))).withColumnRenamed("id", id_col)
 
 
 def alignment_report(docs: DataFrame) -> DataFrame:
