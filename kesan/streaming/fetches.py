@@ -10,10 +10,11 @@ whole sheets, in any order and batching). Three jobs:
 * clean_zone_stream and weekly_counts_stream: keep a store of each sheet's
   current rows (its latest fetch) and, per micro-batch, recompute only the
   events whose sheets the batch touched. The store is a Parquet table
-  partitioned by a hash bucket of sheet_id; a batch rewrites only the
-  buckets it touches (dynamic partition overwrite). A newer fetch of a sheet
-  replaces its rows; an older fetch arriving late loses the max(fetched_at)
-  comparison and changes nothing; repeated rows count once.
+  partitioned by a hash bucket of sheet_id; a batch writes the buckets it
+  touches into a folder of its own and then publishes a list that names each
+  bucket's folder, so a stop at any time loses no sheet. A newer fetch of a
+  sheet replaces its rows; an older fetch arriving late loses the
+  max(fetched_at) comparison and changes nothing; repeated rows count once.
 
 Every micro-batch step is idempotent, so a batch replayed after a restart
 from the checkpoint leaves the same stores (foreachBatch is at-least-once).
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +36,7 @@ from kesan.plans.batch import SurveyBatch, sheet_events
 from kesan.sources import zones
 from kesan.sources.sheets import current_sheet_snapshot
 from kesan.sources.tables import SurveyTables, table_path
-from kesan.session import work_dir
+from kesan.session import materialize, work_dir
 
 ROWS_SCHEMA = StructType([
     StructField("sheet_id", StringType()),
@@ -43,7 +45,7 @@ ROWS_SCHEMA = StructType([
     StructField("cells", ArrayType(StringType())),
 ])
 
-# Hash buckets of the current-rows store; a micro-batch rewrites the buckets
+# Hash buckets of the current-rows store; a micro-batch writes the buckets
 # of the sheets it touches.
 STORE_BUCKETS = 64
 
@@ -74,7 +76,13 @@ def fetch_dedupe_stream(spark: SparkSession, source: str, sink: str, checkpoint:
 
 
 class CurrentRows:
-    """Parquet store of each sheet's current rows, partitioned by bucket."""
+    """Each sheet's current rows, by bucket.
+
+        path/batch=<batch>/bucket=<bucket>/part-*.parquet
+        path/_published/<version>    which batch's folder holds each bucket
+    """
+
+    LIST = "bucket int, folder string, batch long"
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = STORE_BUCKETS):
         self.spark, self.path, self.buckets = spark, path, buckets
@@ -82,33 +90,29 @@ class CurrentRows:
     def bucket(self, sheet_id) -> F.Column:
         return F.pmod(F.xxhash64(sheet_id), F.lit(self.buckets)).cast("int")
 
-    def read(self) -> DataFrame:
-        if not zones.list_tables(self.spark, self.path):
-            return self.spark.createDataFrame([], ROWS_SCHEMA).withColumn("bucket", F.lit(0))
-        return self.spark.read.parquet(self.path)
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Fold a micro-batch into the store; returns the touched sheet ids."""
-        fresh = batch.select(*ROWS_SCHEMA.fieldNames()).withColumn("bucket", self.bucket(F.col("sheet_id")))
-        fresh = work_table(fresh, "stream-batch")
-        touched_buckets = fresh.select("bucket").distinct()
-        existing = self.read().join(touched_buckets, "bucket", "left_semi")
-        merged = current_sheet_snapshot(existing.unionByName(fresh)).withColumn(
-            "bucket", self.bucket(F.col("sheet_id")))
-        # The store is read above, so the new buckets are written aside first
-        # and then swapped in by a dynamic partition overwrite.
-        staged = work_table(merged, "stream-store")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path))
+    def published(self) -> dict[int, tuple[str, int]]:
+        """Folder and batch of every bucket that has rows."""
+        return {r["bucket"]: (r["folder"], r["batch"]) for r in zones.read_version(self.spark, f"{self.path}/_published", self.LIST).collect()}
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """All current rows, or those of some buckets."""
+        folders = [f"{self.path}/{folder}/bucket={b}" for b, (folder, _) in self.published().items() if buckets is None or b in buckets]
+        return self.spark.read.schema(ROWS_SCHEMA).parquet(*folders) if folders else self.spark.createDataFrame([], ROWS_SCHEMA)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Fold a micro-batch into the store; returns the touched sheet ids. A batch that is replayed after its merge changes nothing."""
+        fresh = materialize(batch.select(*ROWS_SCHEMA.fieldNames()).withColumn("bucket", self.bucket(F.col("sheet_id"))), "stream-batch")
+        held = self.published()
+        if batch_id > max((b for _, b in held.values()), default=-1):
+            touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+            merged = current_sheet_snapshot(self.read(touched).unionByName(fresh.drop("bucket")))
+            folder = f"batch={batch_id}-{uuid4().hex[:12]}"
+            merged.withColumn("bucket", self.bucket(F.col("sheet_id"))).write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+            held |= {b: (folder, batch_id) for b in touched}
+            zones.add_version(self.spark.createDataFrame([(b, *x) for b, x in held.items()], self.LIST), f"{self.path}/_published")
         return fresh.select("sheet_id").distinct()
 
 
-def work_table(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _affected(tables: SurveyTables, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Event tables of the touched sheets, and all sheets of those tables."""
     ev = sheet_events(tables.listing)
@@ -122,19 +126,26 @@ def _per_batch(tables: SurveyTables, store: CurrentRows, sink: str, compute: Cal
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        touched = store.merge(batch)
+        touched = store.merge(batch, batch_id)
         events, sheets = _affected(tables, touched)
-        rows = store.read().join(sheets, "sheet_id", "left_semi").drop("bucket")
+        rows = store.read().join(sheets, "sheet_id", "left_semi")
         result = compute(SurveyBatch(tables.replace(sheet_rows=rows), None, as_of))
         # An event whose rows are all gone must be replaced too: each touched one
         # gets a row with nothing but its name, which readers leave out.
         result = result.unionByName(events, allowMissingColumns=True)
-        (work_table(result, "stream-result").write.mode("overwrite")
+        (materialize(result, "stream-result").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_table").parquet(sink))
 
     return handle
 
 
+def _results(tables: SurveyTables, sink: str, compute: Callable[[SurveyBatch], DataFrame]) -> DataFrame:
+    """What a stream has stored; no rows if it never had any to store."""
+    if zones.path_exists(tables.spark, sink):
+        return tables.spark.read.parquet(sink)
+    return compute(SurveyBatch(tables.replace(sheet_rows=tables.spark.createDataFrame([], ROWS_SCHEMA)))).limit(0)
+
+
 def clean_zone_stream(spark: SparkSession, tables: SurveyTables, source: str, out_root: str, checkpoint: str,
                       as_of: str | datetime = config.DEFAULT_AS_OF,
                       files_per_batch: int | None = None) -> DataFrame:
@@ -142,9 +153,10 @@ def clean_zone_stream(spark: SparkSession, tables: SurveyTables, source: str, ou
     ingest of every sheet's latest fetch; returns the stored clean rows."""
     store = CurrentRows(spark, f"{out_root}/current")
     sink = f"{out_root}/clean"
-    handle = _per_batch(tables, store, sink, lambda b: b.clean_with_table, as_of)
+    clean = lambda b: b.clean_with_table
+    handle = _per_batch(tables, store, sink, clean, as_of)
     _run(read_fetch_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
-    return spark.read.parquet(sink).where("source_id is not null")
+    return _results(tables, sink, clean).where("source_id is not null")
 
 
 def weekly_counts_stream(spark: SparkSession, tables: SurveyTables, source: str, out_root: str,
@@ -162,7 +174,7 @@ def weekly_counts_stream(spark: SparkSession, tables: SurveyTables, source: str,
 
     handle = _per_batch(tables, store, sink, counts)
     _run(read_fetch_stream(spark, source, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
-    out = spark.read.parquet(sink).where("n_responses is not null")
+    out = _results(tables, sink, counts).where("n_responses is not null")
     return out.groupBy("event", "week_start").agg(F.sum("n_responses").cast("bigint").alias("n_responses"))
 
 

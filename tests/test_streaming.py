@@ -1,7 +1,9 @@
 """Streaming jobs settle on the batch results, in any batching."""
 
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from kesan.plans import responses
@@ -50,3 +52,29 @@ def test_stream_weekly_counts_equal_batch(spark, small_dir):
     want = h.groupBy("event", week_start(F.to_date("timestamp")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_responses"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_stop_while_the_store_is_written_loses_no_sheet(spark, monkeypatch):
+    """Made-up fetches of many sheets; the second batch stops once before and once after it is published."""
+    rows = lambda sheets, day: spark.createDataFrame(
+        [(f"s{k}", 1, datetime(2024, 1, day), [str(day)]) for k in sheets], fetches.ROWS_SCHEMA)
+    store = fetches.CurrentRows(spark, tempfile.mkdtemp(prefix="run-store-") + "/current", buckets=4)
+    held = lambda: {r.sheet_id: r.cells[0] for r in store.read().collect()}
+    store.merge(rows(range(20), 1), 0)
+    before = held()
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        m.setattr(fetches.zones, "add_version", lambda *a: (_ for _ in ()).throw(InterruptedError()))
+        store.merge(rows(range(10, 30), 8), 1)
+    assert held() == before and len(before) == 20
+    for _ in range(2):
+        touched = store.merge(rows(range(10, 30), 8), 1)
+        assert touched.count() == 20
+        assert held() == {f"s{k}": "1" if k < 10 else "8" for k in range(30)}
+
+
+def test_streams_without_any_row(spark, small_dir):
+    d = tempfile.mkdtemp(prefix="run-stream-")
+    spark.createDataFrame([], fetches.ROWS_SCHEMA).write.parquet(f"{d}/src")
+    tables = SurveyTables(spark, small_dir)
+    assert fetches.clean_zone_stream(spark, tables, f"{d}/src", f"{d}/clean", f"{d}/ck1").collect() == []
+    assert fetches.weekly_counts_stream(spark, tables, f"{d}/src", f"{d}/weekly", f"{d}/ck2").collect() == []
