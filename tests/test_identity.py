@@ -1,8 +1,13 @@
 """Respondent linking equals a brute-force union-find on rows built here."""
 
 import collections
+from itertools import combinations
 
+import pytest
+
+from kesan.functions.derive import group_event_name
 from kesan.operators.identity import link_responses
+from kesan.plans import people, responses
 
 
 def brute_force(rows):
@@ -43,3 +48,36 @@ def test_links_match_union_find(spark):
     got = {(r.source_id, r.row_pos): ((r.label_source_id, r.label_row_pos), r.group_size)
            for r in link_responses(df, ("source_id", "row_pos"), ("email_key", "npm_key")).collect()}
     assert got == brute_force(rows)
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def seen(request, spark):
+    """A folder, and for each person the earliest time of each event, by union-find on the driver."""
+    folder = request.getfixturevalue(request.param)
+    rows = people.identity_keys(responses.batch(spark, folder).harmonised, "timestamp", group_event_name("event").alias("event_name")).collect()
+    label = brute_force([tuple(r)[:4] for r in rows])
+    found = collections.defaultdict(dict)
+    for r in rows:
+        events = found[label[r.source_id, r.row_pos][0]]
+        events[r.event_name] = min((x for x in (events.get(r.event_name), r.timestamp) if x), default=None)
+    return folder, list(found.values())
+
+
+def test_shared_audience_counts_people_of_both_events(spark, seen):
+    folder, everyone = seen
+    size = collections.Counter(e for events in everyone for e in events)
+    both = collections.Counter(p for events in everyone for p in combinations(sorted(events), 2))
+    expected = {(a, b, size[a], size[b], n, n / (size[a] + size[b] - n)) for (a, b), n in both.items()}
+    assert {tuple(r) for r in people.shared_event_audience(spark, folder).collect()} == expected
+
+
+def test_returns_by_cohort_count_people_once_a_quarter(spark, seen):
+    folder, everyone = seen
+    counts = collections.Counter()
+    for events in everyone:
+        quarters = {t.year * 4 + (t.month - 1) // 3 for t in events.values() if t}
+        counts.update((min(quarters), q - min(quarters)) for q in quarters)
+    rows = people.respondent_return_by_cohort(spark, folder).collect()
+    found = {(r.first_quarter.year * 4 + (r.first_quarter.month - 1) // 3, r.quarters_later): (r.n_people, r.share) for r in rows}
+    assert len(found) == len(rows) and found == {(q, k): (n, n / counts[q, 0]) for (q, k), n in counts.items()}
+    assert all(r.first_quarter.day == 1 and r.first_quarter.month % 3 == 1 for r in rows)
