@@ -152,3 +152,11 @@ def test_repeated_lines_of_documents(spark, tmp_path):
     table(spark, [(1, f"{long}\nshort\n"), (2, f"short\n\n{long.replace('long', 'lean')}"), (3, "shore")]).write.parquet(f"{tmp_path}/documents.parquet")
     gone = repeated_document_lines(spark, str(tmp_path)).collect()
     assert sorted((r.doc_id, r.line_no, r.first_doc_id, r.edits) for r in gone) == [(2, 0, 1, 0), (2, 2, 1, 3)]
+
+
+def test_near_lines_at_one_place_both_stay(spark):
+    line = "two rows with one id can have near lines at one place"
+    rows = [(1, line), (1, line + "."), (2, line + "!")] + [(3, f"{line}{c}") for c in "abcdefgh"]
+    gone = repeated_lines(table(spark, rows), edits=1).collect()
+    assert {(r.doc_id, r.first_doc_id, r.edits) for r in gone} == {(2, 1, 1), (3, 1, 1)}
+    assert len(gone) == 9
