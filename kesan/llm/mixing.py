@@ -138,10 +138,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     unsettled = unsettled.where((F.col("size") > 0) & (F.col("chance") > _CLOSE))
     level = 0
     while True:
-        counts = unsettled.groupBy("name").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("chunks"))
+        # Stored, so that Spark knows its size and needn't bring a source's rows together for the join.
+        counts = materialize(unsettled.groupBy("name").agg(F.ceil(F.count(F.lit(1)) / CHUNK_ROWS).alias("chunks")), "chunk-counts")
         moved = materialize(
             unsettled.join(counts, "name").withColumn("chunk", F.pmod(F.xxhash64("order", F.lit(level)), "chunks"))
-            .groupBy("name", "chunk").applyInPandas(
+            .repartition("name", "chunk").groupBy("name", "chunk").applyInPandas(
                 _fly, "name string, id string, size long, order long, whole long, chance double, chunks long, chunk long")
             .drop("chunks", "chunk"), "balanced")
         settled = settled.unionByName(moved.where("chance in (0, 1)"))

@@ -35,3 +35,11 @@ def test_mix_takes_rows_with_null_and_repeated_ids_as_often_as_it_says(spark):
     got = corpus_pipeline.mix_sources(spark, docs, "").collect()
     assert Counter((r.doc_id, r.source, len(r.text.split())) for r in got) == want
     assert any(r.doc_id is None for r in got)
+
+
+def test_unique_ids_give_the_same_decisions(spark):
+    rows = [(5, "a  b", "s"), (3, "a b", "s"), (7, "c", "t"), (8, None, "t"), (9, "", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert kept(corpus_pipeline.keep_one_copy, docs) == Counter([(3, "a b"), (7, "c"), (8, None)])
+    want = {r.doc_id: r.taken // r.size for r in mixing.mix(docs).where("taken > 0").collect()}
+    assert Counter(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == want
