@@ -19,10 +19,14 @@ from kesan.session import materialize
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of each row's own in `__row`, stored so that every read gives the same.
+    """The documents with a number of each row's own in `__row`.
 
-    Ids can be null or repeated; what is decided for a row must reach that row alone.
+    What is decided for a row must reach that row alone. Ids serve where they are
+    whole numbers, none null or repeated; only other tables are stored once more with new numbers.
     """
+    whole = docs.schema["doc_id"].dataType.typeName() in ("long", "integer")
+    if whole and docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("__row", F.col("doc_id").cast("long"))
     return materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
 
 
