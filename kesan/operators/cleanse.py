@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kesan import config
 from kesan.functions.derive import cohort_year, email_domain, event_year, fill_zero
 from kesan.functions.masking import mask_email, mask_name, mask_student_id
-from kesan.functions.rules import ValueRule, clean_degree_program, clean_institution, exact_value_map
+from kesan.functions.rules import ValueRules
 from kesan.sources.tables import utc
 
 CLEAN_COLUMNS = (
@@ -72,24 +72,21 @@ def dedupe_keep_last(df: DataFrame, ignore: tuple[str, ...] = ("timestamp", "sou
 ANSWER_KEYS = ("instansi", "program_studi", "pekerjaan", "email_domain")
 
 
-def standardise_answers(df: DataFrame, rules: tuple[ValueRule, ...]) -> DataFrame:
+def standardise_answers(df: DataFrame, rules: ValueRules) -> DataFrame:
     """Rule-driven institution, programme and profession values, and
     zero-filled integer ratings and years.
 
-    Answers repeat heavily, so the rule chains (string folds and casing,
-    evaluated by interpreted higher-order functions) run once per distinct
+    Answers repeat heavily, so the rules (joins, string folds and casing) run once per distinct
     (institution, programme, profession, email domain) combination, found by
     a partial aggregate, and join back on those four values (null-safe).
     Adaptive execution broadcasts the distinct side when it is measured
     small and otherwise sort-merge joins it with skew splitting.
     """
-    dom = F.col("email_domain")
-    answers = df.select(*ANSWER_KEYS).distinct().select(
-        *[F.col(k).alias(f"_k_{k}") for k in ANSWER_KEYS],
-        exact_value_map(F.col("pekerjaan"), rules).alias("_pekerjaan"),
-        clean_degree_program(F.col("program_studi"), rules, dom).alias("_program_studi"),
-        clean_institution(F.col("instansi"), dom, rules).alias("_instansi"),
-    )
+    answers = df.select(*ANSWER_KEYS).distinct()
+    answers = rules.apply(answers, "_pekerjaan", F.col("pekerjaan"), "pekerjaan", ("exact",))
+    for field in ("program_studi", "instansi"):
+        answers = rules.standardise(answers, f"_{field}", F.col(field), field, "email_domain")
+    answers = answers.withColumnsRenamed({k: f"_k_{k}" for k in ANSWER_KEYS})
     cond = [df[k].eqNullSafe(answers[f"_k_{k}"]) for k in ANSWER_KEYS]
     joined = df.join(answers, cond, "left")
     cols = {c: F.col(f"_{c}") for c in ("pekerjaan", "program_studi", "instansi")}
@@ -98,7 +95,7 @@ def standardise_answers(df: DataFrame, rules: tuple[ValueRule, ...]) -> DataFram
     return joined.withColumns(cols).select(*df.columns)
 
 
-def clean_responses(harmonised: DataFrame, rules: tuple[ValueRule, ...], as_of: str | datetime) -> DataFrame:
+def clean_responses(harmonised: DataFrame, rules: ValueRules, as_of: str | datetime) -> DataFrame:
     """Clean-zone rows: enrich -> mask -> dedupe -> standardise."""
     masked = mask_pii(enrich(harmonised, as_of))
     return standardise_answers(dedupe_keep_last(masked), rules).select(*CLEAN_COLUMNS)

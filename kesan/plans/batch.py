@@ -5,7 +5,7 @@
     sheet_rows     ⋉ sheets --> current snapshot
     snapshot ⋈ layouts --> harmonised --> clean
 
-Nothing here collects data rows: only the value rules are
+Nothing here collects data rows: only value rules with patterns are
 read on the driver, to build one expression from them.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kesan import config
-from kesan.functions.rules import ValueRule, load_value_rules
+from kesan.functions.rules import ValueRules, load_value_rules
 from kesan.functions.text import event_name, event_title, table_name_slug
 from kesan.operators.cleanse import clean_responses
 from kesan.operators.harmonise import harmonise
@@ -86,7 +86,7 @@ class SurveyBatch:
         return self.tables.aliases
 
     @cached_property
-    def rules(self) -> tuple[ValueRule, ...]:
+    def rules(self) -> ValueRules:
         return load_value_rules(self.tables.rules)
 
     @cached_property

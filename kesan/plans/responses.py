@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kesan import config
-from kesan.functions import derive, masking, rules as rule_fns, text
+from kesan.functions import derive, masking, text
+from kesan.functions.rules import expand_abbreviation as expand
 from kesan.operators import cleanse
 from kesan.plans.batch import SurveyBatch
 from kesan.sources.tables import SurveyTables
@@ -109,31 +110,27 @@ def _normalized(b: SurveyBatch) -> DataFrame:
     return _answers(b).select("field", text.normalize_text("raw_value").alias("normalized")).distinct()
 
 
+def _ruled(b: SurveyBatch, target: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Normalised answers with a column `target`: what their field's rules of some kinds make of them."""
+    answers = _normalized(b)
+    first, second = (b.rules.apply(answers.where(F.col("field") == f), target, F.col("normalized"), f, kinds)
+                     for f in ("instansi", "program_studi"))
+    return first.unionByName(second)
+
+
 def regex_rule_map(spark: SparkSession, root: str) -> DataFrame:
-    b = batch(spark, root)
-    n = _normalized(b)
-    per_field = [
-        n.where(F.col("field") == f).select(
-            "field", "normalized", rule_fns.regex_rule_map(F.col("normalized"), f, b.rules).alias("mapped"))
-        for f in ("instansi", "program_studi")
-    ]
-    return per_field[0].unionByName(per_field[1])
+    """Institutions and programmes after the pattern rules that have no domain condition."""
+    return _ruled(batch(spark, root), "mapped", ("contains", "suffix", "replace"))
 
 
 def junk_to_sentinel(spark: SparkSession, root: str) -> DataFrame:
-    b = batch(spark, root)
-    n = _normalized(b)
-    per_field = [
-        n.where(F.col("field") == f).select(
-            "field", "normalized", rule_fns.junk_to_sentinel(F.col("normalized"), f, b.rules).alias("sentinel"))
-        for f in ("instansi", "program_studi")
-    ]
-    return per_field[0].unionByName(per_field[1])
+    """Institutions and programmes, with 'NA' for junk answers."""
+    return _ruled(batch(spark, root), "sentinel", ("junk",))
 
 
 def expand_abbreviation(spark: SparkSession, root: str) -> DataFrame:
     n = _normalized(batch(spark, root)).where(F.col("field") == "instansi").select("normalized")
-    return n.select("normalized", rule_fns.expand_abbreviation(F.col("normalized")).alias("expanded"))
+    return n.select("normalized", expand(F.col("normalized")).alias("expanded"))
 
 
 def conditional_override(spark: SparkSession, root: str) -> DataFrame:
@@ -141,31 +138,25 @@ def conditional_override(spark: SparkSession, root: str) -> DataFrame:
     pairs = b.harmonised.select(
         text.normalize_text("instansi").alias("normalized"), derive.email_domain("email").alias("email_domain")
     ).where(F.col("normalized").isNotNull()).distinct()
-    return pairs.select(
-        "normalized", "email_domain",
-        rule_fns.conditional_override(F.col("normalized"), F.col("email_domain"), b.rules).alias("overridden"),
-    )
+    return b.rules.apply(pairs, "overridden", F.col("normalized"), "instansi", ("exact",), "email_domain")
 
 
 def exact_value_map(spark: SparkSession, root: str) -> DataFrame:
     b = batch(spark, root)
     v = b.harmonised.select("pekerjaan").where(F.col("pekerjaan").isNotNull()).distinct()
-    return v.select("pekerjaan", rule_fns.exact_value_map(F.col("pekerjaan"), b.rules).alias("pekerjaan_clean"))
+    return b.rules.apply(v, "pekerjaan_clean", F.col("pekerjaan"), "pekerjaan", ("exact",))
 
 
 def clean_degree_program(spark: SparkSession, root: str) -> DataFrame:
     b = batch(spark, root)
     v = b.harmonised.select("program_studi").distinct()
-    return v.select("program_studi",
-                    rule_fns.clean_degree_program(F.col("program_studi"), b.rules).alias("program_studi_clean"))
+    return b.rules.standardise(v, "program_studi_clean", F.col("program_studi"), "program_studi")
 
 
 def clean_institution(spark: SparkSession, root: str) -> DataFrame:
     b = batch(spark, root)
     v = b.harmonised.select("instansi", derive.email_domain("email").alias("email_domain")).distinct()
-    return v.select("instansi", "email_domain",
-                    rule_fns.clean_institution(F.col("instansi"), F.col("email_domain"), b.rules)
-                    .alias("instansi_clean"))
+    return b.rules.standardise(v, "instansi_clean", F.col("instansi"), "instansi", "email_domain")
 
 
 # ---------------------------------------------------------------- warehouse naming

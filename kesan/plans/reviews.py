@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kesan import config
 from kesan.functions.derive import all_blank, group_event_name, surrogate_key
-from kesan.functions.rules import ValueRule, apply_rules, load_value_rules, rules_for, standardise
+from kesan.functions.rules import ValueRules, load_value_rules
 from kesan.functions.text import normalize_text
 from kesan.operators import cleanse, versions
 from kesan.operators.warehouse import Warehouse
@@ -75,36 +75,43 @@ def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- value rules
 
 
-def _answers(b: SurveyBatch, values: dict[str, dict[str, Column]]) -> DataFrame:
-    """Count deduplicated responses by field and the given values of it.
-
-    Rules run once for each distinct combination of answers and email domain.
-    """
+def _distinct_answers(b: SurveyBatch) -> DataFrame:
+    """Combinations of answers and email domain, with their number of deduplicated responses."""
     rows = cleanse.dedupe_keep_last(cleanse.mask_pii(cleanse.enrich(b.harmonised, b.as_of)))
-    distinct = rows.groupBy(*ANSWER_FIELDS, "email_domain").agg(F.count(F.lit(1)).alias("n"))
-    per_field = F.array(*[F.struct(F.lit(f).alias("field"), *[c.alias(name) for name, c in values[f].items()]) for f in ANSWER_FIELDS])
-    names = list(values[ANSWER_FIELDS[0]])
-    return distinct.select("n", F.inline(per_field)).where(F.col(names[0]).isNotNull()).groupBy("field", *names).agg(
+    return rows.groupBy(*ANSWER_FIELDS, "email_domain").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _by_field(answers: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Responses by field and the columns of `names`, which end in the field's name; the first must have a value."""
+    per_field = F.array(*[F.struct(F.lit(f).alias("field"), *[F.col(start + f).alias(name) for name, start in names.items()])
+                          for f in ANSWER_FIELDS])
+    return answers.select("n", F.inline(per_field)).where(F.col(next(iter(names))).isNotNull()).groupBy("field", *names).agg(
         F.sum("n").alias("n_responses"))
 
 
 def rule_change_preview(spark: SparkSession, root: str) -> DataFrame:
     """Each institution and programme answer under the current value rules and under `pattern_rules`."""
     b = batch(spark, root)
-    new, domain = load_value_rules(read_table(spark, root, "pattern_rules")), F.col("email_domain")
-    return _answers(b, {f: {"answer": F.col(f), "current_value": standardise(F.col(f), f, b.rules, domain),
-                            "new_value": standardise(F.col(f), f, new, domain)} for f in ANSWER_FIELDS})
+    answers, new = _distinct_answers(b), load_value_rules(read_table(spark, root, "pattern_rules"))
+    for f in ANSWER_FIELDS:
+        answers = b.rules.standardise(answers, f"current_{f}", F.col(f), f, "email_domain")
+        answers = new.standardise(answers, f"new_{f}", F.col(f), f, "email_domain")
+    return _by_field(answers, {"answer": "", "current_value": "current_", "new_value": "new_"})
 
 
-def known_names(rules: tuple[ValueRule, ...], field: str) -> list[str]:
+def known_names(rules: ValueRules, field: str) -> list[str]:
     """The names that a field's rules give to whole answers."""
-    return sorted({r.replacement for r in rules_for(rules, field, ("exact", "contains", "suffix")) if r.replacement is not None})
+    named = rules.table.where((F.col("field") == field) & F.col("match_kind").isin("exact", "contains", "suffix"))
+    return sorted(r.replacement for r in named.where("replacement is not null").select("replacement").distinct().collect())
 
 
 def value_rule_suggestions(spark: SparkSession, root: str) -> DataFrame:
     """Answers that no rule standardises, each with the known name that takes fewest edits."""
     b = batch(spark, root)
-    values = _answers(b, {f: {"value": apply_rules(normalize_text(f), rules_for(b.rules, f), F.col("email_domain"))} for f in ANSWER_FIELDS})
+    answers = _distinct_answers(b)
+    for f in ANSWER_FIELDS:
+        answers = b.rules.apply(answers, f"ruled_{f}", normalize_text(f), f, domain="email_domain")
+    values = _by_field(answers, {"value": "ruled_"})
     first, second = (F.array(*map(F.lit, known_names(b.rules, f))).cast("array<string>") for f in ANSWER_FIELDS)
     names = F.when(F.col("field") == ANSWER_FIELDS[0], first).otherwise(second)
     nearest = F.array_min(F.transform(names, lambda x: F.struct(F.levenshtein("value", x).alias("distance"), x.alias("name"))))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kesan.functions import derive, masking, text
-from kesan.functions.rules import ValueRule, apply_rules, clean_institution, clean_degree_program
+from kesan.functions.rules import ValueRule, apply_rules, load_value_rules
 from kesan.operators.harmonise import speaker_mean
 
 
@@ -133,20 +133,32 @@ RULES = (
 )
 
 
+def table_of(spark, rules):
+    return spark.createDataFrame([(*vars(r).values(),) for r in rules], "rule_id long, field string, step int, match_kind string, "
+                                 "pattern string, replacement string, email_domain string")
+
+
+def in_order(spark, rows, schema, change):
+    """What `change` adds to numbered rows, in their order."""
+    df = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], f"k int, {schema}")
+    return [r.out for r in change(df).orderBy("k").collect()]
+
+
 def test_clean_institution(spark):
     rows = [("Univ. Lembah Sagara", "x"), ("ULSA", "x"), ("HIMASIF", "x"), ("Akademi Pulsa Mandiri", "x"),
             ("ITNK Bandung", "x"), ("Kirana", "mhs.ukirana.example"), ("Kirana", "MHS.UKIRANA.EXAMPLE"),
             ("", "x"), ("Umum", "x"), ("Umum sekali", "x"), (None, "x")]
-    df = spark.createDataFrame(rows, "v string, d string")
-    got = [r[0] for r in df.select(clean_institution(F.col("v"), F.col("d"), RULES)).collect()]
+    rules = load_value_rules(table_of(spark, RULES))
+    got = in_order(spark, rows, "v string, d string", lambda df: rules.standardise(df, "out", F.col("v"), "instansi", "d"))
     assert got == ["Universitas Lembah Sagara", "Universitas Lembah Sagara", "Universitas Lembah Sagara",
                    "Universitas Lembah Sagara", "Institut Teknologi Nusa Kirana Bandung",
                    "Universitas Kirana Nusantara", "Na", "Na", "Na", "Umum Sekali", None]
 
 
 def test_clean_degree_program(spark):
-    got = one(spark, lambda c: clean_degree_program(c, RULES), ["S1 - Sistem Informasi", "TI", "-", "NA",
-                                                                 "Teknik Elektro 2019"])
+    rules = load_value_rules(table_of(spark, RULES))
+    got = in_order(spark, [("S1 - Sistem Informasi",), ("TI",), ("-",), ("NA",), ("Teknik Elektro 2019",)], "v string",
+                   lambda df: rules.standardise(df, "out", F.col("v"), "program_studi"))
     assert got == ["Sistem Informasi", "Teknik Informatika", "", "Na", "Teknik Elektro 2019"]
 
 
@@ -155,3 +167,20 @@ def test_rules_apply_in_sequence(spark):
     rules = (ValueRule(1, "f", 1, "replace", "a", "b", None), ValueRule(2, "f", 2, "exact", "bb", "done", None))
     got = one(spark, lambda c: apply_rules(c, rules), ["aa", "ab", "x"])
     assert got == ["done", "done", "x"]
+
+
+def test_joined_rules_equal_a_fold(spark):
+    """Random rules of all kinds that feed one another, with domains and repeated rules, against one fold over all."""
+    import random
+    rng = random.Random(3)
+    words = ["a", "b", "ab", "ba", "abc", "c", ""]
+    for _ in range(4):
+        rules = [ValueRule(k, "f", rng.randrange(6), rng.choice(["exact"] * 5 + ["junk", "replace", "contains", "suffix", "regex"]),
+                           rng.choice(words[:-1]), rng.choice([*words, None]), rng.choice([None, None, "x", "y"])) for k in range(14)]
+        rules = [r if r.match_kind != "replace" or r.replacement is not None else ValueRule(r.rule_id, "f", r.step, "junk", "c", None, None)
+                 for r in rules]
+        rows = [(v, d) for v in (*words, None, "NA", "cab") for d in ("x", "z", None)]
+        ordered = tuple(sorted(rules, key=lambda r: (r.step, r.rule_id)))
+        want = in_order(spark, rows, "v string, d string", lambda df: df.withColumn("out", apply_rules(F.col("v"), ordered, F.col("d"))))
+        loaded = load_value_rules(table_of(spark, [*rules, rules[0]]))
+        assert in_order(spark, rows, "v string, d string", lambda df: loaded.apply(df, "out", F.col("v"), "f", domain="d")) == want

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from kesan.functions.derive import parse_rating, parse_timestamp
-from kesan.functions.rules import apply_rules, load_value_rules
+from kesan.functions.rules import load_value_rules
 from kesan.operators import layout
 
 
@@ -20,16 +20,18 @@ def test_large_alias_and_rule_tables_work(spark):
     columns = spark.createDataFrame([("s", 0, "Question 20000"), ("s", 1, "question 1")], "sheet_id string, col_pos int, header string")
     assert {(r.header, r.field) for r in layout.header_aliasing(columns, aliases).collect()} == {("Question 20000", "Email"), ("question 1", None)}
     rules = spark.range(5_001).selectExpr("id rule_id", "'instansi' field", "1 step", "'exact' match_kind", "concat('v', id) pattern",
-                                          "'found' replacement", "cast(null as string) email_domain")
-    assert len(load_value_rules(rules)) == 5_001
+                                          "concat('found ', id) replacement", "cast(null as string) email_domain")
+    answers = load_value_rules(rules).apply(spark.range(6_000).select("id", F.concat(F.lit("v"), "id").alias("v")), "w", F.col("v"), "instansi")
+    assert {r.id: r.w for r in answers.collect()} == {k: f"found {k}" if k <= 5_000 else f"v{k}" for k in range(6_000)}
 
 
 def test_one_pattern_rule_catches_several_spellings(spark):
     rules = load_value_rules(spark.createDataFrame(
         [(1, "program_studi", 1, "regex", "^(teknik|tehnik) in?formatika", "informatics", None), (2, "program_studi", 2, "exact", "x", "(", None)],
         "rule_id long, field string, step int, match_kind string, pattern string, replacement string, email_domain string"))
-    rows = spark.createDataFrame([("teknik informatika",), ("tehnik iformatika s1",), ("sistem informatika",), ("x",), (None,)], "v string")
-    assert [r.w for r in rows.select(apply_rules(F.col("v"), rules).alias("w")).collect()] == ["informatics", "informatics", "sistem informatika", "(", None]
+    want = {"teknik informatika": "informatics", "tehnik iformatika s1": "informatics", "sistem informatika": "sistem informatika", "x": "(", None: None}
+    rows = spark.createDataFrame([(v,) for v in want], "v string")
+    assert {r.v: r.w for r in rules.apply(rows, "w", F.col("v"), "program_studi").collect()} == want
 
 
 def test_cells_ending_in_a_line_feed_are_refused(spark):
