@@ -14,9 +14,25 @@ from pyspark.sql import functions as F
 from kesan.session import materialize
 
 
-def text_number(value: Column) -> Column:
-    """The first seven bytes of a text as a number that keeps their order; 0 for null."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("long"), F.lit(0))
+def _stored(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """The rows written in sorted order, numbered by `__part` and, within it, `__row`."""
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__row", F.monotonically_increasing_id())
+    return materialize(placed, name).withColumn("__part", F.shiftright("__row", 33)).withColumn("__row", F.col("__row").bitwiseAND((1 << 33) - 1))
+
+
+def _starts(stored: DataFrame, size: Column) -> DataFrame:
+    """For each part, the total size of those before it, and of all."""
+    sizes = stored.groupBy("__part").agg(F.sum(size).alias("n"))
+    return sizes.select("__part", (F.sum("n").over(Window.orderBy("__part")) - F.col("n")).alias("__start"),
+                        F.sum("n").over(Window.partitionBy()).alias("__all"))
+
+
+def _text_cuts(texts: DataFrame, name: str, cells: int) -> list[str]:
+    """Those values of a text column at which its quantiles lie: `cells` at most, found among all distinct values."""
+    values = _stored(texts.groupBy(name).agg(F.count(F.lit(1)).alias("__n")), [name], "text-values")
+    upto = F.col("__start") + F.sum("__n").over(Window.partitionBy("__part").orderBy("__row"))
+    placed = values.join(_starts(values, F.col("__n")), "__part").withColumn("__upto", upto)
+    return [x[0] for x in placed.where(f"__upto * {cells} div __all > (__upto - __n) * {cells} div __all").select(name).collect()]
 
 
 def _curve_index(axes: list[Column], bits: int) -> tuple[Column, Column]:
@@ -52,29 +68,26 @@ def _curve_index(axes: list[Column], bits: int) -> tuple[Column, Column]:
 def hilbert_shards(rows: DataFrame, dimensions: dict[str, Column], tie: list[str], shards: int = 16, bits: int = 4) -> DataFrame:
     """All rows and columns, with curve, shard and slot.
 
-    dimensions: names and numeric columns to order by; null counts as 0. Rows of
+    dimensions: names and columns to order by, numbers or texts; null counts as 0
+    or as an empty text. Columns named like an added one are replaced. Rows of
     one cell are ordered by a hash of the columns `tie`, then by these. Shards
     have equally many rows, at most one apart; slots count from 0 in each. With
     fewer rows than shards some shards are empty; an empty table gives an empty
     result. Rows that are equal in all columns of `tie` are interchangeable.
     """
     axes = [f"__axis_{name}" for name in dimensions]
-    valued = rows.withColumns({a: F.coalesce(c.cast("long"), F.lit(0)) for a, c in zip(axes, dimensions.values())})
+    texts = [a for a, c in zip(axes, dimensions.values()) if rows.select(c).schema[0].dataType.typeName() == "string"]
+    valued = rows.withColumns({a: F.coalesce(c, F.lit("")) if a in texts else F.coalesce(c.cast("long"), F.lit(0))
+                               for a, c in zip(axes, dimensions.values())})
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = valued.agg(*[F.percentile_approx(a, steps, 10_000).alias(a) for a in axes]).first()
+    numbers = [F.percentile_approx(a, steps, 10_000).alias(a) for a in axes if a not in texts]
+    cuts = {a: _text_cuts(valued, a, 1 << bits) for a in texts} | (valued.agg(*numbers).first().asDict() if numbers else {})
     cell = [sum([(F.col(a) > c).cast("int") for c in sorted(set(cuts[a] or []))], F.lit(0)) for a in axes]
     turned, index = _curve_index(cell, bits)
     order = ["curve", "__hash", *tie]
     placed = valued.withColumn("__turned", turned).withColumns({"curve": index, "__hash": F.xxhash64(*tie)}).drop("__turned", *axes)
-    # Its upper bits number the sorted partitions, its lower ones their rows.
-    placed = materialize(placed.repartitionByRange(*order).sortWithinPartitions(*order)
-                         .withColumn("__row", F.monotonically_increasing_id()).drop("__hash"), "curve-order")
-    part = F.shiftright("__row", 33).alias("__part")
-    counts = placed.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
-    starts = counts.select(
-        "__part", (F.sum("n").over(Window.orderBy("__part")) - F.col("n")).alias("__start"), F.sum("n").over(Window.partitionBy()).alias("__all"))
-    rank = F.col("__start") + F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))
-    return (placed.withColumn("__part", part).join(starts, "__part").withColumn("__rank", rank)
+    placed = _stored(placed, order, "curve-order").drop("__hash")
+    return (placed.join(_starts(placed, F.lit(1)), "__part").withColumn("__rank", F.col("__start") + F.col("__row"))
             .withColumn("shard", F.expr(f"int(__rank * {shards} div __all)"))
             .withColumn("slot", F.expr(f"__rank - (shard * __all + {shards - 1}) div {shards}"))
             .drop("__part", "__row", "__start", "__all", "__rank"))
@@ -93,6 +106,5 @@ def shard_documents(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select("doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    placed = hilbert_shards(rows, {"source": text_number(F.col("source")), "lang": text_number(F.col("lang")), "size": F.col("size")},
-                            ["doc_id", "text_crc32"])
+    placed = hilbert_shards(rows, {"source": F.col("source"), "lang": F.col("lang"), "size": F.col("size")}, ["doc_id", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

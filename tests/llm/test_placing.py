@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from kesan.llm import mixing, neighbours, sharding, url_filters
 
@@ -77,6 +78,16 @@ def test_shards_of_odd_documents(spark):
     assert sharding.shard_documents(docs.limit(0)).collect() == []
 
 
+def test_long_names_that_begin_alike_are_told_apart(spark):
+    names = [f"common_crawl_{k}" for k in "abcdefgh"]
+    rows = spark.createDataFrame([(k, names[k % 8]) for k in range(1600)], "id long, name string")
+    got = sharding.hilbert_shards(rows, {"name": rows["name"], "id": rows["id"]}, ["id"], shards=16).groupBy("shard").agg(
+        F.countDistinct("name").alias("n")).collect()
+    assert len(got) == 16 and sum(r.n for r in got) < 16 * 8 / 2
+    values = spark.createDataFrame([(n,) for k, n in enumerate(names) for _ in range(1 + 20 * (k == 3))], "name string")
+    assert set(sharding._text_cuts(values, "name", 4)) == {names[3], names[7]}
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     day = lambda n: datetime(2024, 1, n)
     entries = spark.createDataFrame([
