@@ -30,10 +30,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _NUMBER = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Looser forms: addresses with a spelled-out at sign, long internet addresses.
+# Looser forms: addresses with a spelled-out at sign, of any length, and long internet addresses.
 _AT_WORD = re.compile(r"[\[(](?:at|AT)[\])]")
-_LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+ ?\Z")
 _DOT_WORDS = re.compile(r" ?[A-Za-z0-9-]+(?: ?[\[(](?:dot|DOT)[\])] ?[A-Za-z0-9-]+|\.[A-Za-z0-9-]+)+")
+# National phone numbers, with an area code in brackets or groups parted by dots.
+_NATIONAL = re.compile(r"(?<![0-9.+])(?:\([0-9]{2,5}\) ?[0-9]+(?:[ .-][0-9]+)*|[0-9]{2,5}(?:\.[0-9]{2,5}){2,4})(?![0-9]|\.[0-9])")
 _LONG_IP = re.compile(r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
@@ -90,11 +91,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def looser_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of matches of the looser forms."""
-    out = []
+    out, last = [], 0
     for m in _AT_WORD.finditer(text):
-        before = max(0, m.start() - 64)
-        if (left := _LOCAL_END.search(text[before:m.start()])) and (right := _DOT_WORDS.match(text, m.end())):
-            out.append((EMAIL, before + left.start(), right.end()))
+        start = end = m.start() - (text[m.start() - 1:m.start()] == " ")
+        while start > last and text[start - 1] in _LOCAL_CHARS:
+            start -= 1
+        if start < end and (right := _DOT_WORDS.match(text, m.end())):
+            out.append((EMAIL, start, right.end()))
+            last = right.end()
+    out += [(PHONE, *m.span()) for m in _NATIONAL.finditer(text) if 8 <= sum(map(str.isdigit, m[0])) <= 15]
     if text.count(":") >= 7:
         out += [(IP, *m.span()) for m in _LONG_IP.finditer(text)]
     for m in _NUMBER.finditer(text):
