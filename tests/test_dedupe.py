@@ -1,6 +1,7 @@
 """Keep-last deduplication equals a brute-force grouping on rows built here."""
 
 from kesan.operators.cleanse import dedupe_keep_last
+from kesan.sources.sheets import current_sheet_snapshot
 
 
 def test_keep_last_by_row_position(spark):
@@ -27,3 +28,21 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(dedupe_keep_last(df.repartition(1)).collect())
     b = sorted(dedupe_keep_last(df.repartition(13)).collect())
     assert a == b
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("hashpartitioning")
+
+
+def test_only_repeated_rows_are_shuffled(spark):
+    # Made-up rows: an old fetch, and a row of the new one that was exported twice.
+    rows = spark.createDataFrame(
+        [("a", 1, 1, ["old"]), ("a", 1, 2, ["x"]), ("a", 1, 2, ["x"]), ("a", 2, 2, ["y"]), ("b", 1, 1, ["z"])],
+        "sheet_id string, row_pos long, fetched_at long, cells array<string>")
+    current = current_sheet_snapshot(rows)
+    assert sorted((r.sheet_id, r.row_pos, r.cells) for r in current.collect()) == [("a", 1, ["x"]), ("a", 2, ["y"]), ("b", 1, ["z"])]
+    answers = spark.createDataFrame([("s", 1, None, {"q": "1"}), ("s", 2, None, {"q": "1"}), ("s", 3, None, None)],
+                                    "source_id string, row_pos long, timestamp timestamp_ntz, extras map<string,string>")
+    kept = dedupe_keep_last(answers)
+    assert sorted(r.row_pos for r in kept.collect()) == [2, 3]
+    assert _shuffles(current) == _shuffles(kept) == 0
