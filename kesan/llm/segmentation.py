@@ -343,7 +343,7 @@ def sample_segmentations(docs: DataFrame, model_path: str | None = None, id_col:
 
 
 def segmentation_report(docs: DataFrame) -> DataFrame:
-    """Each document's sampled segmentations, with the pieces as their number and checksum."""
+    """Each document's sampled segmentations: the pieces, with their number and checksum."""
     return sample_segmentations(docs).select(
-        "doc_id", "way", F.size("pieces").alias("n_pieces"), F.crc32(F.array_join("pieces", " ")).alias("pieces_crc32"),
+        "doc_id", "way", "pieces", F.size("pieces").alias("n_pieces"), F.crc32(F.array_join("pieces", " ")).alias("pieces_crc32"),
         "log_probability", "inclusion", "restored")

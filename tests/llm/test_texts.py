@@ -154,3 +154,9 @@ def test_segmentations_decode_to_the_text(spark):
     assert all(len(x) == 1 for x in ways.values())
     assert all(ways[d, 1] != ways.get((d, 2)) for d in range(len(texts)))
     assert segmentation.sample_segmentations(table(spark, [])).collect() == []
+
+
+def test_report_holds_the_pieces(spark):
+    docs = table(spark, [(1, "some words"), (2, "")])
+    told = {(r.doc_id, r.way): r.pieces for r in segmentation.segmentation_report(docs).collect()}
+    assert told == {(r.doc_id, r.way): r.pieces for r in segmentation.sample_segmentations(docs).collect()}
