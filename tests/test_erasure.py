@@ -61,6 +61,14 @@ def test_erased_person_is_gone_and_stays_away(spark, odd_dir):
     assert stored(spark, out) == stored(spark, expected)
 
 
+def test_removal_reads_the_keys_of_all_sheets_once(spark, small_dir, monkeypatch):
+    read, response_keys = [], people.response_keys
+    monkeypatch.setattr(people, "response_keys", lambda tables: read.append(tables) or response_keys(tables))
+    # An empty store: the address is made up for the test, and nothing is there to remove.
+    assert erasure.erase_respondent(spark, small_dir, "nobody@mail.example", tempfile.mkdtemp(prefix="run-erase-")).collect() == []
+    assert len(read) == 1
+
+
 def test_interrupted_removal_is_finished_by_the_next(spark, small_dir, monkeypatch):
     out = tempfile.mkdtemp(prefix="run-erase-")
     tables = SurveyTables(spark, small_dir)
