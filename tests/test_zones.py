@@ -1,6 +1,7 @@
 """Ingest runs store per-event zones that read back whole and survive reruns."""
 
 import tempfile
+from pathlib import Path
 
 from kesan.plans import responses, warehouse_store, zones
 from kesan.plans.batch import SurveyBatch
@@ -119,3 +120,12 @@ def test_stored_columns_are_those_with_values(spark, small_dir):
     stored = {r.event_table: r for r in zones.clean_zone_export(spark, small_dir).collect()}
     listed = zones.prune_empty(spark, small_dir).groupBy("event_table").agg({"column_name": "collect_set"}).collect()
     assert stored and {e: r.n_columns for e, r in stored.items()} == {r[0]: len({*r[1], "date"}) for r in listed}
+
+
+def test_zones_are_stored_with_the_denser_compression(spark):
+    root = tempfile.mkdtemp(prefix="run-zones-")
+    rows = spark.range(60).selectExpr("concat('event_', id % 4) event_table", "date_add(date'2024-01-01', cast(id % 5 as int)) date", "id")
+    zone_io.write_zone(rows, root, "raw", "first")
+    files = list(Path(root).glob("raw/run=first/event_table=*/date=*/*.parquet"))
+    assert len(files) == 20 and all(f.name.endswith(".zstd.parquet") for f in files)
+    assert sorted(r.id for r in spark.read.parquet(f"{root}/raw/run=first").collect()) == list(range(60))
