@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kesan.session import materialize
+from kesan.session import hash_filter, materialize, with_match
 
 
 def _piece(start: Column | int, length: Column) -> Column:
@@ -48,22 +48,9 @@ def _signatures(edits: int, probe: bool) -> Column:
     return F.array(*found)
 
 
-#: Bits of the filter that finds the lines to verify: 8 MB, whatever the number of lines.
-FILTER_BITS = 1 << 26
-
-
 def _only(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The lines whose id is wanted.
-
-    A bitmap of fixed size first drops most others where they are read. Bits that
-    several ids share only let some more lines through to the exact join.
-    """
-    bit = F.pmod("line_id", F.lit(FILTER_BITS))
-    bits = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    place = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8) + 1, F.lit(1))), 16, 10).cast("int")
-    near = lines.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bits), "bucket").where(
-        F.call_function("getbit", byte, (place % 8).cast("int")) == 1)
+    """The lines whose id is wanted. A filter of fixed size first drops most others where they are read."""
+    near = with_match(lines, "line_id", hash_filter(wanted, "line_id")).where("__match")
     return near.select("line_id", "line").distinct().join(wanted, "line_id", "left_semi")
 
 

@@ -1,6 +1,10 @@
 """Keep-last deduplication equals a brute-force grouping on rows built here."""
 
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from kesan.operators.cleanse import dedupe_keep_last
+from kesan.session import materialize, split_repeated
 from kesan.sources.sheets import current_sheet_snapshot
 
 
@@ -46,3 +50,28 @@ def test_only_repeated_rows_are_shuffled(spark):
     kept = dedupe_keep_last(answers)
     assert sorted(r.row_pos for r in kept.collect()) == [2, 3]
     assert _shuffles(current) == _shuffles(kept) == 0
+
+
+def test_rows_stay_in_place_however_many_are_repeated(spark):
+    rows = spark.range(5000).select((F.col("id") % 4000).alias("k"), "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the repeated hashes were more than Spark sends to every task by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        once, repeated = split_repeated(rows, F.xxhash64("k"))
+        assert _shuffles(once) == _shuffles(repeated) == 0
+        alone, others = {r.id for r in once.collect()}, {r.id for r in repeated.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert alone | others == set(range(5000)) and not alone & others
+    assert others >= {i for i in range(5000) if i % 4000 < 1000} and len(alone) > 2900
+
+
+def test_shuffle_files_go_when_a_table_is_stored(spark, monkeypatch):
+    # Spark takes the setting when the query starts, and callers find their own again.
+    setting, seen = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    before = spark.conf.get(setting, None)
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(setting)), write(self, path)))
+    assert materialize(spark.range(10).groupBy("id").count(), "counts").count() == 10
+    assert seen == ["true"] and spark.conf.get(setting, None) == before
