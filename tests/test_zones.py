@@ -3,6 +3,8 @@
 import tempfile
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from kesan.plans import responses, warehouse_store, zones
 from kesan.plans.batch import SurveyBatch
 from kesan.sources import zones as zone_io
@@ -129,3 +131,12 @@ def test_zones_are_stored_with_the_denser_compression(spark):
     files = list(Path(root).glob("raw/run=first/event_table=*/date=*/*.parquet"))
     assert len(files) == 20 and all(f.name.endswith(".zstd.parquet") for f in files)
     assert sorted(r.id for r in spark.read.parquet(f"{root}/raw/run=first").collect()) == list(range(60))
+
+
+def test_small_zone_files_hold_no_column_statistics(spark):
+    root = tempfile.mkdtemp(prefix="run-zones-")
+    rows = spark.range(6).selectExpr("'event' event_table", "date_add(date'2024-01-01', cast(id % 3 as int)) date", "id")
+    zone_io.write_zone(rows, root, "clean", "first")
+    files = list(Path(root).glob("clean/run=first/event_table=*/date=*/*.parquet"))
+    assert len(files) == 3 and not any(pq.ParquetFile(f).metadata.row_group(0).column(0).is_stats_set for f in files)
+    assert sorted(r.id for r in spark.read.parquet(f"{root}/clean/run=first").where("id > 2").collect()) == [3, 4, 5]
