@@ -1,10 +1,13 @@
 """Keep-last deduplication equals a brute-force grouping on rows built here."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from kesan.operators.cleanse import dedupe_keep_last
-from kesan.session import materialize, split_repeated
+from kesan.session import materialize, split_repeated, step_tables_removed
 from kesan.sources.sheets import current_sheet_snapshot
 
 
@@ -75,3 +78,11 @@ def test_shuffle_files_go_when_a_table_is_stored(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(setting)), write(self, path)))
     assert materialize(spark.range(10).groupBy("id").count(), "counts").count() == 10
     assert seen == ["true"] and spark.conf.get(setting, None) == before
+
+
+def test_a_steps_own_tables_go_at_its_end(spark):
+    kept = materialize(spark.range(3), "kept")
+    with step_tables_removed(spark):
+        own = materialize(kept, "own").inputFiles()
+    assert own and not any(Path(urlparse(f).path).parent.exists() for f in own)
+    assert materialize(kept, "later").count() == kept.count() == 3
